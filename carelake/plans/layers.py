@@ -68,6 +68,21 @@ class Layers:
         return self._get("rejections", feed,
                          lambda: silver_plan.rejections(self.standardized(feed), feed, self.rules, self.ctx))
 
+    @cached_property
+    def rejection_log(self) -> DataFrame:
+        """Rejection-log rows of one silver run over every feed with rules."""
+        tables = {r.table_name for r in self.rules}
+        parts = [self.rejections(f) for f in feeds.FEEDS if f.silver_table in tables]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    @cached_property
+    def standardized_by_table(self) -> dict[str, DataFrame]:
+        """Silver-shaped rows before rules, by silver table name."""
+        return {f.silver_table: self.standardized(f) for f in feeds.FEEDS}
+
     # gold ----------------------------------------------------------------
     @cached_property
     def patient_master(self) -> DataFrame:
@@ -98,6 +113,18 @@ class Layers:
     def risk_summary(self) -> DataFrame:
         return gold.risk_summary(self.patient_master)
 
+    def gold_marts(self) -> dict[str, DataFrame]:
+        """The six marts by table name, each stamped with ``gold_load_timestamp``."""
+        marts = {
+            "patient_master": self.patient_master,
+            "patient_clinical_summary": self.clinical_summary,
+            "patient_financial_summary": self.financial_summary,
+            "doctor_performance_summary": self.doctor_performance,
+            "medication_adherence_summary": self.medication_adherence,
+            "patient_risk_summary": self.risk_summary,
+        }
+        return {name: df.withColumn("gold_load_timestamp", self.ctx.run_ts_col) for name, df in marts.items()}
+
     @cached_property
     def kpi_summary(self) -> DataFrame:
         return gold.kpi_summary(self.patient_master, self.ctx)
