@@ -51,6 +51,12 @@ def pct(numerator: Column, denominator: Column) -> Column:
 
 
 def share_pct(part: Column, whole: Column) -> Column:
-    """``part / whole * 100`` in double precision; NULL when ``whole`` is 0 or
-    either side is NULL."""
-    return F.try_divide(part.cast("double"), whole.cast("double")) * F.lit(100.0)
+    """``part / whole * 100`` for money amounts with at most two decimals;
+    NULL when ``whole`` is 0 or either side is NULL.
+
+    Both sides are scaled to whole numbers first (``part`` in hundredths of a
+    cent, ``whole`` in cents), so the quotient is one correctly rounded
+    division of exact integers and ``round_half_up`` sees exact half-way
+    values as such.
+    """
+    return F.try_divide((to_dec(part) * F.lit(10000)).cast("double"), (to_dec(whole) * F.lit(100)).cast("double"))

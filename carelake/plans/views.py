@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.context import RunContext
-from carelake.functions import exact_avg, exact_sum, pct, round_half_up
+from carelake.functions import exact_avg, exact_sum, pct, round_half_up, to_dec
 
 HIGH_RISK = "HIGH_RISK"
 
@@ -105,7 +105,11 @@ def vw_high_risk_patients(risk: DataFrame) -> DataFrame:
 
 
 def vw_doctor_revenue(doctors: DataFrame) -> DataFrame:
-    per_patient = F.try_divide(F.col("total_revenue_inr"), F.col("unique_patients").cast("double"))
+    # Revenue in cents over patients in cents: one division of exact integers.
+    per_patient = F.try_divide(
+        (to_dec(F.col("total_revenue_inr")) * F.lit(100)).cast("double"),
+        (F.col("unique_patients") * F.lit(100)).cast("double"),
+    )
     return doctors.select(
         "doctor_name", "department", "total_appointments", "unique_patients",
         round_half_up(F.col("avg_charge_inr"), 2).alias("avg_charge_inr"),
