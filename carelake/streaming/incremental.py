@@ -86,5 +86,7 @@ def incremental_ingest(
             spark, feed, landing[feed.name], schemas[feed.name], store,
             posixpath.join(checkpoint_root, feed.name), ctx, max_files_per_batch,
         )
-        rows.append((feed.bronze_table, store.read(feed.bronze_table).count()))
+        # A feed with no delivery landed yet has no bronze table: 0 rows.
+        exists = store.exists(feed.bronze_table)
+        rows.append((feed.bronze_table, store.read(feed.bronze_table).count() if exists else 0))
     return counts_frame(spark, rows, ["bronze_table", "row_count"])
