@@ -20,7 +20,8 @@ Rerunning a stage gives the same bronze, silver and gold tables:
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,20 @@ def write_counted(df: DataFrame, write: Callable[[DataFrame], object]) -> int:
     return int(obs.get["rows"])
 
 
+def concurrently(fn: Callable, items: Iterable) -> list:
+    """``[fn(x) for x in items]`` with each call submitted as its own Spark
+    job from a driver thread, so independent tables of one stage share the
+    cluster instead of queueing. Results keep the items' order; the first
+    failure is raised after all calls finish, so a stage either succeeds
+    whole or stops the run."""
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        futures = [pool.submit(fn, x) for x in items]
+    return [f.result() for f in futures]
+
+
 def counts_frame(spark: SparkSession, rows: Sequence[tuple], names: Sequence[str]) -> DataFrame:
     """A small report frame (one row per table) from driver-side counts."""
     fields = [StructField(n, LongType() if n.endswith(("count", "rows", "appended")) else StringType())
@@ -88,12 +103,11 @@ class DailyRun:
     # ingest ---------------------------------------------------------------
     def ingest(self) -> list[tuple[str, str, int]]:
         """Append every landed line of each feed to its raw table."""
-        out = []
-        for feed in feeds.FEEDS:
+        def one(feed: Feed) -> tuple[str, str, int]:
             raw = feed_to_raw(self.landed[feed.name])
-            n = write_counted(raw, lambda df, f=feed: self.store.write_part(df, f.raw_table, self._part))
-            out.append((feed.raw_table, feed.source, n))
-        return out
+            n = write_counted(raw, lambda df: self.store.write_part(df, feed.raw_table, self._part))
+            return feed.raw_table, feed.source, n
+        return concurrently(one, feeds.FEEDS)
 
     # bronze ---------------------------------------------------------------
     def raw_batch(self, feed: Feed) -> DataFrame:
@@ -102,29 +116,30 @@ class DailyRun:
 
     def bronze(self) -> list[tuple[str, int]]:
         """Upsert this run's raw rows into each bronze table."""
-        out = []
-        for feed in feeds.FEEDS:
+        def one(feed: Feed) -> tuple[str, int]:
             current = self.store.read(feed.bronze_table) if self.store.exists(feed.bronze_table) else None
             merged = bronze_plan.merge_into_bronze(current, self.raw_batch(feed), feed, self.ctx)
-            n = write_counted(merged, lambda df, f=feed: self.store.replace(df, f.bronze_table))
-            out.append((feed.bronze_table, n))
-        return out
+            return feed.bronze_table, write_counted(merged, lambda df: self.store.replace(df, feed.bronze_table))
+        return concurrently(one, feeds.FEEDS)
 
     # silver ---------------------------------------------------------------
     def silver(self) -> list[tuple[str, int, int]]:
         """Rebuild each silver table from bronze and append its rejections."""
         rules = load_rules(self.rules_table)
-        out = []
-        for feed in feeds.FEEDS:
+
+        def one(feed: Feed) -> tuple[str, int, int]:
             standardized = silver_plan.standardize(self.store.read(feed.bronze_table), feed, self.ctx)
             clean = silver_plan.with_silver_stamp(
                 silver_plan.build_silver(standardized, feed, rules, self.ctx), self.ctx
             )
-            n = write_counted(clean, lambda df, f=feed: self.store.replace(df, f.silver_table))
+            n = write_counted(clean, lambda df: self.store.replace(df, feed.silver_table))
             log = silver_plan.rejections(standardized, feed, rules, self.ctx)
-            rejected = write_counted(log, lambda df: self.store.append(df, feeds.REJECTION_LOG))
-            out.append((feed.silver_table, n, rejected))
-        return out
+            # Each run and table appends its own part of the log, so tables
+            # write side by side and a replayed stage rewrites its part.
+            part = f"{self._part}/table={feed.silver_table}"
+            rejected = write_counted(log, lambda df: self.store.write_part(df, feeds.REJECTION_LOG, part))
+            return feed.silver_table, n, rejected
+        return concurrently(one, feeds.FEEDS)
 
     def silver_table(self, feed: Feed) -> DataFrame:
         return self.store.read(feed.silver_table).drop("silver_load_timestamp")
@@ -144,12 +159,14 @@ class DailyRun:
             ("doctor_performance_summary", lambda: gold.doctor_performance(
                 s(feeds.APPOINTMENT), s(feeds.DIAGNOSIS))),
             ("medication_adherence_summary", lambda: gold.medication_adherence(s(feeds.MEDICATION))),
-            ("patient_risk_summary", lambda: gold.risk_summary(self.mart("patient_master"))),
         ]
-        out = []
-        for name, build in marts:
-            n = write_counted(build().withColumns(stamp), lambda df, t=name: self.store.replace(df, t))
-            out.append((name, n))
+
+        def one(mart: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int]:
+            name, build = mart
+            return name, write_counted(build().withColumns(stamp), lambda df: self.store.replace(df, name))
+        out = concurrently(one, marts)
+        # The risk mart is scored from the master as written in this run.
+        out.append(one(("patient_risk_summary", lambda: gold.risk_summary(self.mart("patient_master")))))
         return out
 
     def mart(self, name: str) -> DataFrame:
@@ -161,7 +178,7 @@ class DailyRun:
             ("kpi_summary", gold.kpi_summary(self.mart("patient_master"), self.ctx)),
             ("risk_distribution", gold.risk_distribution(self.mart("patient_risk_summary"), self.ctx)),
         ]
-        return [(name, write_counted(df, lambda d, t=name: self.store.replace(d, t))) for name, df in tables]
+        return concurrently(lambda t: (t[0], write_counted(t[1], lambda d: self.store.replace(d, t[0]))), tables)
 
     # the whole run ------------------------------------------------------------
     def run(self) -> DataFrame:

@@ -21,6 +21,7 @@ import posixpath
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from carelake import feeds
@@ -44,7 +45,7 @@ def _merge_batch(store: TableStore, feed: Feed, ctx: RunContext):
     return merge
 
 
-def ingest_stream(
+def start_stream(
     spark: SparkSession,
     feed: Feed,
     landing_dir: str,
@@ -53,20 +54,20 @@ def ingest_stream(
     checkpoint_dir: str,
     ctx: RunContext = DEFAULT_CONTEXT,
     max_files_per_batch: int | None = None,
-) -> None:
-    """Process every delivery file of one feed that has landed and not yet
-    been processed, then return."""
+) -> StreamingQuery:
+    """Start processing every delivery file of one feed that has landed and
+    not yet been processed; the query stops by itself when done."""
     reader = spark.readStream.schema(schema)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     raw = feed_to_raw(reader.parquet(landing_dir))
-    query = (
+    return (
         raw.writeStream.foreachBatch(_merge_batch(store, feed, ctx))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
+        .queryName(f"ingest_{feed.name}")
         .start()
     )
-    query.awaitTermination()
 
 
 def incremental_ingest(
@@ -80,12 +81,17 @@ def incremental_ingest(
 ) -> DataFrame:
     """Ingest all seven feeds from their landing folders (``landing`` and
     ``schemas`` by feed name) and report each bronze table's row count."""
+    # The seven streams run side by side; each stops when its landed files
+    # are processed.
+    running = [
+        start_stream(spark, feed, landing[feed.name], schemas[feed.name], store,
+                     posixpath.join(checkpoint_root, feed.name), ctx, max_files_per_batch)
+        for feed in feeds.FEEDS
+    ]
+    for query in running:
+        query.awaitTermination()
     rows = []
     for feed in feeds.FEEDS:
-        ingest_stream(
-            spark, feed, landing[feed.name], schemas[feed.name], store,
-            posixpath.join(checkpoint_root, feed.name), ctx, max_files_per_batch,
-        )
         # A feed with no delivery landed yet has no bronze table: 0 rows.
         exists = store.exists(feed.bronze_table)
         rows.append((feed.bronze_table, store.read(feed.bronze_table).count() if exists else 0))
