@@ -21,10 +21,18 @@ def test_no_python_or_cartesian(spark, small_dir, name):
         assert node not in plan, f"{name} plans {node}"
 
 
-def test_scan_prunes_columns(spark, small_dir):
-    plan = _plan(Q.report_lab_trend(spark, small_dir))
-    lab_scan = [line for line in plan.splitlines() if "lab_reports" in line]
-    assert lab_scan and "address" not in plan and "diagnosis_description" not in plan
+@pytest.mark.parametrize("name, feeds_read", [
+    ("report_lab_trend", {"lab_reports"}),
+    ("report_billing_status", {"billing_records", "dq_rules"}),
+    ("medication_adherence", {"medications", "dq_rules"}),
+    ("financial_summary", {"billing_records", "patient_records", "dq_rules"}),
+])
+def test_reports_scan_only_their_feeds(spark, small_dir, name, feeds_read):
+    plan = _plan(getattr(Q, name)(spark, small_dir))
+    scanned = {f for f in ("patient_records", "appointment_records", "diagnosis_records", "medications",
+                           "lab_reports", "billing_records", "patient_history")
+               if f"{f}.parquet" in plan}
+    assert scanned == feeds_read - {"dq_rules"}
 
 
 def test_results_do_not_depend_on_partitioning(spark, small_dir):
