@@ -179,3 +179,38 @@ def rejections(standardized: DataFrame, feed: Feed, rules: Sequence[Rule], ctx:
 
 def with_silver_stamp(silver: DataFrame, ctx: RunContext) -> DataFrame:
     return silver.withColumn("silver_load_timestamp", ctx.run_ts_col)
+
+
+# Flag texts read as true or false by ``documented_mappings``; others are NULL.
+TRUE_FLAGS = ("y", "yes", "true", "1")
+FALSE_FLAGS = ("n", "no", "false", "0")
+
+
+def _flag(c) -> F.Column:
+    t = lower_trim(c)
+    return F.when(t.isin(*TRUE_FLAGS), F.lit(True)).when(t.isin(*FALSE_FLAGS), F.lit(False))
+
+
+def documented_mappings(silver_rows: DataFrame, feed: Feed) -> DataFrame:
+    """Opt-in extras that the source-to-target mapping documents on top of
+    the silver tables: ``disease_name`` for patients, an integer ``rank`` for
+    diagnoses, ``doctors_id`` and a boolean ``collect_report_flag`` for labs,
+    and ``insurance_number``, ``insurance_provider`` and an upper-case
+    ``payment_status`` for bills. Other tables pass through."""
+    if feed is feeds.PATIENT:
+        return silver_rows.withColumn("disease_name", F.trim(F.col("diease_name")))
+    if feed is feeds.DIAGNOSIS:
+        rank = F.col("rank")
+        return silver_rows.withColumn("rank", F.when(rank.rlike(r"^[+-]?[0-9]+$"), rank.try_cast("int")))
+    if feed is feeds.LAB:
+        return silver_rows.withColumns({
+            "doctors_id": F.trim(F.col("doctor_s_id")),
+            "collect_report_flag": _flag(F.col("collect_report_y_n")),
+        })
+    if feed is feeds.BILLING:
+        return silver_rows.withColumns({
+            "insurance_number": F.trim(F.col("insurence_number")),
+            "insurance_provider": F.trim(F.col("insurence_provider")),
+            "payment_status": upper_trim(F.col("payment_status")),
+        })
+    return silver_rows

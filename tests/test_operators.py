@@ -185,3 +185,20 @@ def test_adherence_and_doctor_counts(spark):
     diags = spark.createDataFrame([("D1", 100.0), ("D1", 200.0), (None, 5.0)], "doctor_id string, doctor_charge_inr double")
     row = gold.doctor_performance(appts, diags).collect()[0]
     assert (row.total_appointments, row.unique_patients, row.total_revenue_inr, row.avg_charge_inr) == (4, 2, 300.0, 150.0)
+
+
+def test_documented_mappings(spark):
+    bills = spark.createDataFrame([("B1", "paid ", " INS-1 ", "Acme "), ("B2", None, None, None)],
+                                  "bill_id string, payment_status string, insurence_number string, "
+                                  "insurence_provider string")
+    out = {r.bill_id: r for r in silver.documented_mappings(bills, feeds.BILLING).collect()}
+    assert (out["B1"].payment_status, out["B1"].insurance_number, out["B1"].insurance_provider) == ("PAID", "INS-1", "Acme")
+    assert out["B2"].payment_status is None
+    labs = spark.createDataFrame([("L1", "DR1", "yes"), ("L2", "DR2", "N"), ("L3", None, "maybe")],
+                                 "serial_number string, doctor_s_id string, collect_report_y_n string")
+    got = {r.serial_number: (r.doctors_id, r.collect_report_flag)
+           for r in silver.documented_mappings(labs, feeds.LAB).collect()}
+    assert got == {"L1": ("DR1", True), "L2": ("DR2", False), "L3": (None, None)}
+    diags = spark.createDataFrame([("R1", "01"), ("R2", "x"), ("R3", None)], "record_id string, rank string")
+    ranks = {r.record_id: r.rank for r in silver.documented_mappings(diags, feeds.DIAGNOSIS).collect()}
+    assert ranks == {"R1": 1, "R2": None, "R3": None}
