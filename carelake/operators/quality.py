@@ -62,7 +62,7 @@ def rules_for(rules: Iterable[Rule], table: str) -> list[Rule]:
 
 def bind_clock(condition: str, ctx: RunContext) -> str:
     """Replace ``current_date()`` and ``current_timestamp()`` in a rule with the
-    run's ``as_of`` and ``run_ts``, so that reruns judge rows alike."""
+    run's ``as_of`` and ``run_ts``, so that reruns evaluate rows alike."""
     condition = _CURRENT_DATE.sub(ctx.as_of_sql, condition)
     return _CURRENT_TIMESTAMP.sub(ctx.run_ts_sql, condition)
 

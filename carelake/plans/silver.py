@@ -1,7 +1,7 @@
 """Silver layer: typed, standardized and rule-checked entities.
 
 Each ``standardize_*`` function turns bronze rows into the silver shape before
-rules (that is the input the rules judge and the rejection log reports on);
+rules (that is the input the rules evaluate and the rejection log reports on);
 ``build_silver`` then applies the table's declarative rules.
 
 Text rules shared by all entities: dates are ``M/d/yyyy`` or ``yyyy-MM-dd``
