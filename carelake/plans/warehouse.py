@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from carelake import feeds
 from carelake.context import DEFAULT_CONTEXT, RunContext
 from carelake.feeds import Feed
-from carelake.operators.quality import load_rules
+from carelake.operators.quality import load_rules, rules_for
 from carelake.plans import bronze as bronze_plan
 from carelake.plans import gold
 from carelake.plans import silver as silver_plan
@@ -133,6 +133,9 @@ class DailyRun:
                 silver_plan.build_silver(standardized, feed, rules, self.ctx), self.ctx
             )
             n = write_counted(clean, lambda df: self.store.replace(df, feed.silver_table))
+            if not rules_for(rules, feed.silver_table):
+                # No rules: nothing can be rejected, so no log job runs.
+                return feed.silver_table, n, 0
             log = silver_plan.rejections(standardized, feed, rules, self.ctx)
             # Each run and table appends its own part of the log, so tables
             # write side by side and a replayed stage rewrites its part.
