@@ -473,3 +473,126 @@ ORACLE_SQL: dict[str, str] = {
     "audit_rejections_today": _S + ", " + RULE_LOG + f"SELECT rule_name, source_table, count(*) AS rejection_count, "
                               f"{RUN_TS} AS last_rejected_at FROM log GROUP BY 1, 2 ORDER BY 3 DESC",
 }
+
+# Queries over the same rows from other angles ----------------------------------
+
+_LAB_COLS = FEED_COLUMNS["lab_reports"][0]
+_FEEDS_RAW = [("patient_records", "raw_patient_records"), ("appointment_records", "raw_appointment_records"),
+              ("diagnosis_records", "raw_diagnosis_records"), ("medications", "raw_medication"),
+              ("lab_reports", "raw_lab_reports"), ("billing_records", "raw_billing_records"),
+              ("patient_history", "raw_patient_history")]
+_BRONZE = [("bronze_patient", "b_patient"), ("bronze_appointment", "b_appointment"),
+           ("bronze_diagnosis", "b_diagnosis"), ("bronze_medication", "b_medication"), ("bronze_lab", "b_lab"),
+           ("bronze_billing", "b_billing"), ("bronze_patient_history", "b_history")]
+_SILVER = [("silver_patient", "sp"), ("silver_appointment", "sa"), ("silver_diagnosis", "sd"),
+           ("silver_medication", "sm"), ("silver_lab", "sl"), ("silver_billing", "sb"),
+           ("silver_patient_history", "sh")]
+_GOLD = [("patient_master", "m"), ("patient_clinical_summary", "c"), ("patient_financial_summary", "f"),
+         ("doctor_performance_summary", "doc"), ("medication_adherence_summary", "adh"),
+         ("patient_risk_summary", "rk")]
+# Per table with rules: rows before rules, rows after them.
+_RULED = [("silver_appointment", "sa0", "sa"), ("silver_billing", "sb0", "sb"), ("silver_diagnosis", "sd", "sd"),
+          ("silver_medication", "sm0", "sm"), ("silver_patient", "sp0", "sp")]
+# Per rule: its table before rules and its condition.
+_RULE_TESTS = [
+    ("DQ001", "sp0", "patient_id IS NOT NULL"), ("DQ002", "sa0", "appointment_id IS NOT NULL"),
+    ("DQ003", "sd", "diagnosis_code IS NOT NULL"), ("DQ004", "sb0", "treatment_cost >= 0"),
+    ("DQ005", "sm0", "medicine_price >= 0"), ("DQ006", "sp0", f"regexp_matches(email, '{EMAIL}')"),
+    ("DQ007", "sa0", f"booking_date <= {AS_OF}"), ("DQ008", "sp0", "age BETWEEN 0 AND 120"),
+]
+_LOG_COUNTS = ("(SELECT source_table, count(*) AS n FROM log GROUP BY 1) lc")
+
+
+def _union(parts: list[str]) -> str:
+    return " UNION ALL ".join(parts)
+
+
+ORACLE_SQL.update({
+    "feed_to_raw": "SELECT " + ", ".join(f'"{c}" AS {c.lower()}' for c in _LAB_COLS)
+    + ", (delivered_at AT TIME ZONE 'UTC') AS ingestion_timestamp, delivery_file AS source_file_name, "
+      "strftime(delivered_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS load_date, md5(concat_ws('|', "
+    + ", ".join(f'"{c}"' for c in _LAB_COLS) + ")) AS record_hash FROM lab_reports",
+    "ingest_feeds": _union([f"SELECT '{raw}' AS raw_table, '{feed}' AS source_feed, count(*) AS rows_appended "
+                            f"FROM {feed}" for feed, raw in _FEEDS_RAW]),
+    "bronze_load": _S + _union([f"SELECT '{t}' AS bronze_table, count(*) AS row_count FROM {cte}"
+                                for t, cte in _BRONZE]),
+    "upsert_batch": _S + "SELECT appointment_id, patient_id, doctor_name, doctore_id, booking_date, department, "
+                    "visit_type, status_y_n, ingestion_timestamp, record_hash FROM b_appointment",
+    "silver_build": _S + ", " + RULE_LOG + _union([
+        f"SELECT '{t}' AS silver_table, (SELECT count(*) FROM {cte}) AS row_count, "
+        f"(SELECT count(*) FROM log WHERE source_table = '{t}') AS rejected_rows" for t, cte in _SILVER]),
+    "gold_build": _G + _union([f"SELECT '{t}' AS gold_table, count(*) AS row_count FROM {cte}" for t, cte in _GOLD]),
+    "dashboard_refresh": _G + "SELECT 'kpi_summary' AS table_name, CAST(1 AS BIGINT) AS row_count UNION ALL "
+                         "SELECT 'risk_distribution', count(DISTINCT risk_category) FROM rk",
+    "daily_run": _G + _union(
+        [f"SELECT 'bronze' AS layer, '{t}' AS table_name, count(*) AS row_count FROM {cte}" for t, cte in _BRONZE]
+        + [f"SELECT 'silver', '{t}', count(*) FROM {cte}" for t, cte in _SILVER]
+        + [f"SELECT 'gold', '{t}', count(*) FROM {cte}" for t, cte in _GOLD]
+        + ["SELECT 'gold', 'kpi_summary', 1", "SELECT 'gold', 'risk_distribution', count(DISTINCT risk_category) "
+           "FROM rk"]),
+    "dq_pass_rate": _S + _union([
+        f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {before}) AS total_rows, (SELECT count(*) FROM {after}) "
+        f"AS passed_rows, (SELECT count(*) FROM {before}) - (SELECT count(*) FROM {after}) AS failed_rows, "
+        f"coalesce({_r(_pct(f'(SELECT count(*) FROM {after})', f'(SELECT count(*) FROM {before})'), 2)}, 0) "
+        f"AS pass_pct" for t, before, after in _RULED]),
+    "dq_rate_gate": _S + "SELECT rule_id, tested_rows, failed_rows, coalesce("
+                    + _r(_pct("failed_rows", "tested_rows"), 2) + ", 0) AS rejection_rate_pct, CASE WHEN "
+                    "coalesce(" + _pct("failed_rows", "tested_rows") + ", 0) < 5 THEN 'PASS' ELSE 'FAIL' END AS "
+                    "gate FROM (" + _union([
+                        f"SELECT '{rid}' AS rule_id, count(*) AS tested_rows, count(*) FILTER (WHERE NOT "
+                        f"coalesce({cond}, false)) AS failed_rows FROM {src}" for rid, src, cond in _RULE_TESTS]) + ")",
+    "financial_summary_status_folded": _G.replace("count(*) FILTER (WHERE payment_status = 'PAID')",
+                                                  "count(*) FILTER (WHERE upper(trim(payment_status)) = 'PAID')")
+    + "SELECT * FROM f",
+    "audit_rejection_rows": _S + ", " + RULE_LOG + "SELECT rule_id, rule_name, failed_column, source_table, "
+                            f"{RUN_TS} AS rejection_timestamp, failed_value FROM log",
+    "audit_rejection_trend": _S + ", " + RULE_LOG + f"SELECT rule_name, source_table, count(*) AS rejection_count, "
+                             f"CAST({RUN_TS} AS DATE) AS rejection_date FROM log GROUP BY 1, 2",
+    "audit_freshness": _G + _union([f"SELECT '{t}' AS gold_table, CASE WHEN count(*) > 0 THEN {RUN_TS} END AS "
+                                    f"last_updated FROM {cte}" for t, cte in _GOLD]),
+    "audit_count_drift": "SELECT feed, delivery_date, row_count, prev_count, "
+                         + _r(_pct("row_count - prev_count", "prev_count"), 2) + " AS change_pct, coalesce(abs("
+                         + _pct("row_count - prev_count", "prev_count") + ") > 20, false) AS alert FROM ("
+                         "SELECT *, lag(row_count) OVER (PARTITION BY feed ORDER BY delivery_date) AS prev_count "
+                         "FROM (" + _union([
+                             f"SELECT '{feed}' AS feed, CAST(delivered_at AT TIME ZONE 'UTC' AS DATE) AS "
+                             f"delivery_date, count(*) AS row_count FROM {feed} GROUP BY 2"
+                             for feed, _ in _FEEDS_RAW]) + "))",
+    "filter_options": _G + "SELECT filter_name, value, CAST(row_number() OVER (PARTITION BY filter_name ORDER BY "
+                      "value ASC NULLS FIRST) AS INTEGER) AS position FROM (" + _union([
+                          "SELECT DISTINCT 'state' AS filter_name, state AS value FROM m",
+                          "SELECT DISTINCT 'disease', primary_disease FROM m WHERE primary_disease IS NOT NULL",
+                          "SELECT DISTINCT 'department', department FROM doc",
+                          "SELECT DISTINCT 'doctor', doctor_name FROM doc",
+                          "SELECT DISTINCT 'insurance_provider', insurence_provider FROM sb"]) + ")",
+    "kpi_status": _G + "SELECT kpi_name, value, CASE WHEN value IS NULL THEN 'UNKNOWN' "
+                  "WHEN kpi_name = 'high_risk_count' THEN (CASE WHEN value >= 100 THEN 'CRITICAL' ELSE 'OK' END) "
+                  "WHEN kpi_name = 'lab_abnormality_rate_pct' THEN (CASE WHEN value >= 40 THEN 'CRITICAL' "
+                  "WHEN value >= 20 THEN 'WARNING' ELSE 'OK' END) "
+                  "ELSE (CASE WHEN value <= 50 THEN 'CRITICAL' WHEN value <= 70 THEN 'WARNING' ELSE 'OK' END) END "
+                  "AS status FROM (SELECT 'high_risk_count' AS kpi_name, CAST(count_if(risk_category = 'HIGH_RISK') "
+                  "AS DOUBLE) AS value FROM rk UNION ALL SELECT 'lab_abnormality_rate_pct', (SELECT "
+                  + LAB_RATE + " FROM c) UNION ALL SELECT 'overall_adherence_rate_pct', (SELECT "
+                  + _r(_davg("adherence_rate"), 2) + " FROM adh))",
+})
+
+# Dashboard datasets that show the same rows as a report.
+ORACLE_SQL.update({
+    "exec_age_dist": ORACLE_SQL["report_age_groups"],
+    "op_age_dist_master": ORACLE_SQL["report_age_groups"],
+    "clin_by_risk": ORACLE_SQL["report_risk_categories"],
+    "fin_payment_mode": ORACLE_SQL["report_payment_modes"],
+})
+
+ORACLE_SQL["run_validation"] = (
+    WITH_GOLD + ", " + RULE_LOG
+    + "SELECT layer, table_name, row_count, CASE WHEN table_name = 'dq_rejection_log' THEN (CASE WHEN "
+      "row_count > 1000 THEN 'WARN' ELSE 'OK' END) WHEN row_count IS NULL THEN 'ERROR' WHEN row_count = 0 "
+      "THEN 'WARN' ELSE 'OK' END AS status FROM ("
+    + _union([f"SELECT 'bronze' AS layer, '{t}' AS table_name, count(*) AS row_count FROM {cte}"
+              for t, cte in _BRONZE]
+             + [f"SELECT 'silver', '{t}', count(*) FROM {cte}" for t, cte in _SILVER]
+             + [f"SELECT 'gold', '{t}', count(*) FROM {cte}" for t, cte in _GOLD]
+             + ["SELECT 'gold', 'kpi_summary', 1", "SELECT 'audit', 'dq_rejection_log', count(*) FROM log"])
+    + ")"
+)

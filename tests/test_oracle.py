@@ -1,9 +1,13 @@
-"""Every query that has SQL in ``carelake.oracle`` returns the SQL's rows."""
+"""Every query that has SQL in ``carelake.oracle`` returns the SQL's rows;
+the approximate distinct count stays within its error bound."""
 
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from carelake import feeds
+from carelake import jobs as J
 from carelake import queries as Q
 from carelake.oracle import ORACLE_SQL
 from tests.conftest import DATA
@@ -11,10 +15,31 @@ from tests.oracle_check import compare
 
 FOLDERS = ["odd", "sf0.001"]
 
+# Dashboard datasets that show the same rows as a report.
+SAME_ROWS = {"exec_age_dist": "report_age_groups", "op_age_dist_master": "report_age_groups",
+             "clin_by_risk": "report_risk_categories", "fin_payment_mode": "report_payment_modes"}
+
+
+def query(name):
+    name = SAME_ROWS.get(name, name)
+    return getattr(Q, name, None) or getattr(J, name)
+
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_query_matches_sql(spark, name, folder):
     data_dir = os.path.join(DATA, folder)
-    problems = compare(getattr(Q, name)(spark, data_dir), data_dir, ORACLE_SQL[name])
+    problems = compare(query(name)(spark, data_dir), data_dir, ORACLE_SQL[name])
     assert not problems, problems
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_approximate_patients_per_doctor(spark, folder):
+    data_dir = os.path.join(DATA, folder)
+    approx = {r.doctore_id: r.approx_patients for r in Q.doctor_unique_patients_approx(spark, data_dir).collect()}
+    exact = {r.doctore_id: r.n for r in Q.layers(spark, data_dir).silver(feeds.APPOINTMENT)
+             .groupBy("doctore_id").agg(F.count_distinct("patient_id").alias("n")).collect()}
+    assert set(approx) == set(exact)
+    close = [d for d in exact if abs(approx[d] - exact[d]) <= 0.05 * exact[d]]
+    assert len(close) >= 0.95 * len(exact)
+    assert all(approx[d] == 0 for d in exact if exact[d] == 0)
