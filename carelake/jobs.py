@@ -27,20 +27,20 @@ def new_run(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEX
 
 def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run(spark, data_dir)
-    return counts_frame(spark, run.ingest(), ["raw_table", "source_feed", "rows_appended"])
+    return counts_frame(spark, run.ingest(), "raw_table string, source_feed string, rows_appended long")
 
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run(spark, data_dir)
     run.ingest()
-    return counts_frame(spark, run.bronze(), ["bronze_table", "row_count"])
+    return counts_frame(spark, run.bronze(), "bronze_table string, row_count long")
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run(spark, data_dir)
     run.ingest()
     run.bronze()
-    return counts_frame(spark, run.silver(), ["silver_table", "row_count", "rejected_rows"])
+    return counts_frame(spark, run.silver(), "silver_table string, row_count long, rejected_rows long")
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     run.ingest()
     run.bronze()
     run.silver()
-    return counts_frame(spark, run.gold(), ["gold_table", "row_count"])
+    return counts_frame(spark, run.gold(), "gold_table string, row_count long")
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     run.bronze()
     run.silver()
     run.gold()
-    return counts_frame(spark, run.refresh(), ["table_name", "row_count"])
+    return counts_frame(spark, run.refresh(), "table_name string, row_count long")
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from carelake import feeds
 from carelake.context import DEFAULT_CONTEXT, RunContext
@@ -65,11 +64,10 @@ def concurrently(fn: Callable, items: Iterable) -> list:
     return [f.result() for f in futures]
 
 
-def counts_frame(spark: SparkSession, rows: Sequence[tuple], names: Sequence[str]) -> DataFrame:
-    """A small report frame (one row per table) from driver-side counts."""
-    fields = [StructField(n, LongType() if n.endswith(("count", "rows", "appended")) else StringType())
-              for n in names]
-    return spark.createDataFrame(list(rows), StructType(fields))
+def counts_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A small report frame (one row per table) from driver-side counts;
+    ``schema`` is a DDL string such as ``"table_name string, row_count long"``."""
+    return spark.createDataFrame(list(rows), schema)
 
 
 class DailyRun:
@@ -95,6 +93,7 @@ class DailyRun:
         self.rules_table = rules
         self.ctx = ctx
         self.run_id = run_id or uuid.uuid4().hex[:12]
+        self.stored = StoredLayers(store, ctx)
 
     @property
     def _part(self) -> str:
@@ -145,7 +144,7 @@ class DailyRun:
         return concurrently(one, feeds.FEEDS)
 
     def silver_table(self, feed: Feed) -> DataFrame:
-        return self.store.read(feed.silver_table).drop("silver_load_timestamp")
+        return self.stored.silver(feed)
 
     # gold -----------------------------------------------------------------
     def gold(self) -> list[tuple[str, int]]:
@@ -173,7 +172,7 @@ class DailyRun:
         return out
 
     def mart(self, name: str) -> DataFrame:
-        return self.store.read(name).drop("gold_load_timestamp")
+        return self.stored.mart(name)
 
     # dashboard refresh ------------------------------------------------------
     def refresh(self) -> list[tuple[str, int]]:
@@ -192,7 +191,65 @@ class DailyRun:
         rows += [(SILVER_LAYER, t, n) for t, n, _ in self.silver()]
         rows += [(GOLD_LAYER, t, n) for t, n in self.gold()]
         rows += [(GOLD_LAYER, t, n) for t, n in self.refresh()]
-        return counts_frame(self.spark, rows, ["layer", "table_name", "row_count"])
+        return counts_frame(self.spark, rows, "layer string, table_name string, row_count long")
+
+
+class StoredLayers:
+    """The silver tables and marts a ``DailyRun`` wrote, under the attribute
+    names of ``carelake.plans.layers.Layers``, so every view, KPI, report and
+    audit function runs over written tables: scans prune columns and skip the
+    bronze and silver work already done."""
+
+    def __init__(self, store: TableStore, ctx: RunContext = DEFAULT_CONTEXT):
+        self.store = store
+        self.spark = store.spark
+        self.ctx = ctx
+
+    def silver(self, feed: Feed) -> DataFrame:
+        return self.store.read(feed.silver_table).drop("silver_load_timestamp")
+
+    def mart(self, name: str) -> DataFrame:
+        """A mart as written, without its load stamp."""
+        return self.store.read(name).drop("gold_load_timestamp")
+
+    @property
+    def patient_master(self) -> DataFrame:
+        return self.mart("patient_master")
+
+    @property
+    def clinical_summary(self) -> DataFrame:
+        return self.mart("patient_clinical_summary")
+
+    @property
+    def financial_summary(self) -> DataFrame:
+        return self.mart("patient_financial_summary")
+
+    @property
+    def doctor_performance(self) -> DataFrame:
+        return self.mart("doctor_performance_summary")
+
+    @property
+    def medication_adherence(self) -> DataFrame:
+        return self.mart("medication_adherence_summary")
+
+    @property
+    def risk_summary(self) -> DataFrame:
+        return self.mart("patient_risk_summary")
+
+    @property
+    def kpi_summary(self) -> DataFrame:
+        return self.store.read("kpi_summary")
+
+    @property
+    def risk_distribution(self) -> DataFrame:
+        return self.store.read("risk_distribution")
+
+    @property
+    def rejection_log(self) -> DataFrame:
+        return self.store.read_appended(feeds.REJECTION_LOG)
+
+    def gold_marts(self) -> dict[str, DataFrame]:
+        return {name: self.store.read(name) for name in feeds.GOLD_MARTS}
 
 
 VALIDATED_TABLES = (

@@ -95,4 +95,4 @@ def incremental_ingest(
         # A feed with no delivery landed yet has no bronze table: 0 rows.
         exists = store.exists(feed.bronze_table)
         rows.append((feed.bronze_table, store.read(feed.bronze_table).count() if exists else 0))
-    return counts_frame(spark, rows, ["bronze_table", "row_count"])
+    return counts_frame(spark, rows, "bronze_table string, row_count long")

@@ -9,7 +9,8 @@ from carelake import queries as Q
 from carelake.context import DEFAULT_CONTEXT
 from carelake.plans.bronze import bronze_batch
 from carelake.plans.raw import feed_to_raw
-from carelake.plans.warehouse import validate
+from carelake.plans import audits, reports, views
+from carelake.plans.warehouse import StoredLayers, validate
 from carelake.sources.store import TableStore
 from carelake.streaming.incremental import incremental_ingest
 
@@ -87,3 +88,22 @@ def test_streaming_ingest_resumes_without_repeats(spark, tmp_path):
     assert batch.select(cols).exceptAll(streamed).count() == 0
     names = {r.patient_id: r.patient_name for r in streamed.collect()}
     assert names["P1"] == "Ann Lee" and names["P2"] == "Bo" and names[None] == "nobody"
+
+
+def test_reports_over_stored_marts_equal_lazy_ones(spark, small_dir):
+    run = jobs.new_run(spark, small_dir)
+    run.run()
+    stored = StoredLayers(run.store, run.ctx)
+    lazy = Q.layers(spark, small_dir)
+    pairs = [
+        (reports.report_top_diseases(stored.patient_master), reports.report_top_diseases(lazy.patient_master)),
+        (views.kpi_clinical_rates(stored.medication_adherence, stored.clinical_summary),
+         views.kpi_clinical_rates(lazy.medication_adherence, lazy.clinical_summary)),
+        (reports.fin_by_state(stored.patient_master, stored.financial_summary),
+         reports.fin_by_state(lazy.patient_master, lazy.financial_summary)),
+        (audits.audit_rejections_today(stored.rejection_log, run.ctx),
+         audits.audit_rejections_today(lazy.rejection_log, run.ctx)),
+        (reports.report_lab_trend(stored.silver(feeds.LAB)), reports.report_lab_trend(lazy.silver(feeds.LAB))),
+    ]
+    for from_store, from_feeds in pairs:
+        assert sorted(from_store.collect(), key=str) == sorted(from_feeds.collect(), key=str)

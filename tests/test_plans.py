@@ -45,3 +45,16 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert sorted(a, key=lambda r: r.patient_id) == sorted(b, key=lambda r: r.patient_id)
+
+
+@pytest.mark.parametrize("name", ["patient_master", "financial_summary", "silver_lab", "report_insurance"])
+def test_results_do_not_depend_on_ansi_mode(spark, odd_dir, name):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        results = []
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            results.append(sorted(getattr(Q, name)(spark, odd_dir).collect(), key=str))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert results[0] == results[1]
