@@ -88,8 +88,13 @@ def audit_freshness(marts: Mapping[str, DataFrame]) -> DataFrame:
 def audit_orphans(appointment: DataFrame, patient: DataFrame) -> DataFrame:
     """Clean appointments whose patient id matches no clean patient; a NULL id
     never matches. An anti join keyed on patient id."""
-    orphans = appointment.select("patient_id").join(patient.select("patient_id"), "patient_id", "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("orphan_appointments"))
+    # NULL ids are orphans by definition and are counted apart, so they never
+    # gather in one join partition; only known ids take part in the anti join.
+    ids = appointment.select("patient_id")
+    known = ids.filter(F.col("patient_id").isNotNull())
+    unmatched = known.join(patient.select("patient_id"), "patient_id", "left_anti").select(F.lit(1).alias("n"))
+    unknown = ids.filter(F.col("patient_id").isNull()).select(F.lit(1).alias("n"))
+    return unmatched.unionByName(unknown).agg(F.count(F.lit(1)).alias("orphan_appointments"))
 
 
 def audit_age_validity(patient: DataFrame) -> DataFrame:

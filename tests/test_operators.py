@@ -202,3 +202,18 @@ def test_documented_mappings(spark):
     diags = spark.createDataFrame([("R1", "01"), ("R2", "x"), ("R3", None)], "record_id string, rank string")
     ranks = {r.record_id: r.rank for r in silver.documented_mappings(diags, feeds.DIAGNOSIS).collect()}
     assert ranks == {"R1": 1, "R2": None, "R3": None}
+
+
+def test_active_medication_list_keeps_duplicates_in_code_point_order(spark):
+    diags = spark.createDataFrame([("R1", "P1", "FLU", None), ("R2", None, "FLU", None)],
+                                  "record_id string, patient_id string, disease_name string, checkup_date date")
+    labs = spark.createDataFrame([], "serial_number string, patient_id string, lab_status string")
+    meds = spark.createDataFrame(
+        [("P1", "b", True), ("P1", "a", True), ("P1", "a", True), ("P1", None, True), ("P1", "Z", True),
+         ("P1", "c", False), ("P2", None, True)],
+        "patient_id string, medication_name string, is_active_flag boolean",
+    )
+    out = {r.patient_id: r for r in gold.clinical_summary(diags, labs, meds).collect()}
+    assert (out["P1"].active_med_count, out["P1"].active_medications) == (5, "Z, a, a, b")
+    assert out[None].active_med_count is None and out[None].active_medications is None
+    assert out["P1"].lab_risk_flag is False
