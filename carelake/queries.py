@@ -458,3 +458,22 @@ def audit_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     lay = layers(spark, data_dir)
     return audits.audit_count_drift({f.source: lay.feed(f) for f in feeds.FEEDS})
+
+
+# SQL access ---------------------------------------------------------------------------
+
+# Marts, views and summary tables that SQL users query by name.
+SQL_VIEWS = (
+    "patient_master", "clinical_summary", "financial_summary", "doctor_performance", "medication_adherence",
+    "risk_summary", "kpi_summary", "risk_distribution", "vw_patient_overview", "vw_executive_kpis",
+    "vw_disease_prevalence", "vw_high_risk_patients", "vw_doctor_revenue", "vw_medication_adherence",
+)
+
+
+def register_views(spark: SparkSession, data_dir: str, names: tuple[str, ...] = SQL_VIEWS) -> list[str]:
+    """Register the named queries as temporary views of this session, so that
+    ``spark.sql("SELECT ... FROM vw_executive_kpis")`` runs the same plan.
+    Views are lazy: nothing is computed until a SQL query reads them."""
+    for name in names:
+        globals()[name](spark, data_dir).createOrReplaceTempView(name)
+    return list(names)

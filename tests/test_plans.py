@@ -58,3 +58,15 @@ def test_results_do_not_depend_on_ansi_mode(spark, odd_dir, name):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert results[0] == results[1]
+
+
+def test_registered_views_answer_sql(spark, small_dir):
+    names = Q.register_views(spark, small_dir)
+    assert "vw_executive_kpis" in names
+    via_sql = spark.sql("SELECT total_patients, total_revenue_inr FROM vw_executive_kpis").collect()
+    direct = Q.vw_executive_kpis(spark, small_dir).select("total_patients", "total_revenue_inr").collect()
+    assert via_sql == direct
+    joined = spark.sql(
+        "SELECT count(*) AS n FROM patient_master m JOIN risk_summary r ON r.patient_id = m.patient_id"
+    ).first().n
+    assert joined == Q.patient_master(spark, small_dir).count()
