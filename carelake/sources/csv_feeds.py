@@ -19,6 +19,27 @@ def string_schema(header: Sequence[str]) -> StructType:
     return StructType([StructField(h, StringType()) for h in header])
 
 
+def csv_reader(reader):
+    """CSV options of the hospital feeds: a header line, malformed lines
+    tolerated, quoted values that span lines kept whole."""
+    return (
+        reader.option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("multiLine", True)
+        .option("escape", '"')
+    )
+
+
+def with_delivery_columns(df: DataFrame) -> DataFrame:
+    """Add ``delivery_file`` (the file name) and ``delivered_at`` (the file's
+    modification time) from the file metadata."""
+    return df.select(
+        "*",
+        F.col("_metadata.file_name").alias("delivery_file"),
+        F.col("_metadata.file_modification_time").alias("delivered_at"),
+    )
+
+
 def read_csv_feed(
     spark: SparkSession,
     path: str,
@@ -34,19 +55,9 @@ def read_csv_feed(
     modification time) from the file metadata, so CSV landings carry the same
     delivery columns as landed feed tables.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("multiLine", True)
-        .option("escape", '"')
-    )
+    reader = csv_reader(spark.read)
     if header is not None:
         reader = reader.schema(string_schema(header))
     else:
         reader = reader.option("inferSchema", infer_schema)
-    df = reader.csv(path)
-    return df.select(
-        "*",
-        F.col("_metadata.file_name").alias("delivery_file"),
-        F.col("_metadata.file_modification_time").alias("delivered_at"),
-    )
+    return with_delivery_columns(reader.csv(path))

@@ -30,6 +30,7 @@ from carelake.feeds import Feed
 from carelake.plans import bronze as bronze_plan
 from carelake.plans.raw import feed_to_raw
 from carelake.plans.warehouse import counts_frame
+from carelake.sources.csv_feeds import csv_reader, with_delivery_columns
 from carelake.sources.store import TableStore
 
 
@@ -54,13 +55,26 @@ def start_stream(
     checkpoint_dir: str,
     ctx: RunContext = DEFAULT_CONTEXT,
     max_files_per_batch: int | None = None,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Start processing every delivery file of one feed that has landed and
-    not yet been processed; the query stops by itself when done."""
+    not yet been processed; the query stops by itself when done.
+
+    ``file_format`` ``parquet`` reads landed rows that carry their delivery
+    columns (``schema`` includes them); ``csv`` reads CSV files with a header,
+    ``schema`` naming the business columns as text, and takes the delivery
+    columns from each file's name and modification time.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    raw = feed_to_raw(reader.parquet(landing_dir))
+    if file_format == "csv":
+        landed = with_delivery_columns(csv_reader(reader).csv(landing_dir))
+    elif file_format == "parquet":
+        landed = reader.parquet(landing_dir)
+    else:
+        raise ValueError(f"unsupported landing format {file_format!r}")
+    raw = feed_to_raw(landed)
     return (
         raw.writeStream.foreachBatch(_merge_batch(store, feed, ctx))
         .option("checkpointLocation", checkpoint_dir)
@@ -78,6 +92,7 @@ def incremental_ingest(
     checkpoint_root: str,
     ctx: RunContext = DEFAULT_CONTEXT,
     max_files_per_batch: int | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Ingest all seven feeds from their landing folders (``landing`` and
     ``schemas`` by feed name) and report each bronze table's row count."""
@@ -85,7 +100,7 @@ def incremental_ingest(
     # are processed.
     running = [
         start_stream(spark, feed, landing[feed.name], schemas[feed.name], store,
-                     posixpath.join(checkpoint_root, feed.name), ctx, max_files_per_batch)
+                     posixpath.join(checkpoint_root, feed.name), ctx, max_files_per_batch, file_format)
         for feed in feeds.FEEDS
     ]
     for query in running:

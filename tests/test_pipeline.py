@@ -4,6 +4,8 @@ patients and deliveries are made up for the tests."""
 import datetime as dt
 import os
 
+from pyspark.sql.types import StringType, StructField, StructType
+
 from carelake import feeds, jobs
 from carelake import queries as Q
 from carelake.context import DEFAULT_CONTEXT
@@ -107,3 +109,27 @@ def test_reports_over_stored_marts_equal_lazy_ones(spark, small_dir):
     ]
     for from_store, from_feeds in pairs:
         assert sorted(from_store.collect(), key=str) == sorted(from_feeds.collect(), key=str)
+
+
+def test_streaming_ingest_reads_csv_deliveries(spark, tmp_path):
+    header = ["Patient_ID", "Patient_NAME", "SEX", "State", "Age", "Diease_name", "Doctor_id", "Doctors_name",
+              "DOB", "Contact", "email", "address"]
+    landing = {f.name: str(tmp_path / "landing" / f.name) for f in feeds.FEEDS}
+    for folder in landing.values():
+        os.makedirs(folder)
+    line = "{pid},{name},F,KARUKO,40,Asthma,DR000000001,Dr X,1/2/1984,98-76,a@b.co,\"Street 1\nBlock 2\"\n"
+    with open(os.path.join(landing["patient"], "Patient_records_20240101.csv"), "w", encoding="utf-8") as fh:
+        fh.write(",".join(header) + "\n" + line.format(pid="P1", name="Ann") + line.format(pid="P2", name="Bo"))
+    schemas = {f.name: StructType([StructField(h, StringType()) for h in header]) for f in feeds.FEEDS}
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+    checkpoints = str(tmp_path / "checkpoints")
+    incremental_ingest(spark, landing, schemas, store, checkpoints, file_format="csv")
+    with open(os.path.join(landing["patient"], "Patient_records_20240102.csv"), "w", encoding="utf-8") as fh:
+        fh.write(",".join(header) + "\n" + line.format(pid="P1", name="Ann Lee"))
+    report = incremental_ingest(spark, landing, schemas, store, checkpoints, file_format="csv")
+    counts = {r.bronze_table: r.row_count for r in report.collect()}
+    assert counts["bronze_patient"] == 2 and counts["bronze_lab"] == 0
+    rows = {r.patient_id: r for r in store.read(feeds.PATIENT.bronze_table).collect()}
+    assert rows["P1"].patient_name == "Ann Lee" and rows["P1"].address == "Street 1\nBlock 2"
+    assert rows["P1"].source_file_name == "Patient_records_20240102.csv"
+    assert store.read_appended(feeds.PATIENT.raw_table).count() == 3
