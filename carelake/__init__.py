@@ -7,7 +7,8 @@ into patient, clinical, financial, doctor, adherence and risk marts with the
 KPIs, reports, dashboard datasets and audits that run on them.
 
 Every step is a DataFrame -> DataFrame function on open-source Apache Spark;
-I/O happens only at the edges (``carelake.sources`` and ``carelake.plans.pipeline``).
+I/O happens only at the edges (``carelake.sources``, ``carelake.plans.warehouse`` and
+``carelake.streaming``).
 """
 
 from carelake.context import RunContext, DEFAULT_CONTEXT

@@ -4,7 +4,7 @@
 run context without writing anything; each layer is built on first use and
 reused by everything that needs it, so a report reads only the feeds it
 depends on and Catalyst sees one plan from scan to result. The stored
-pipeline (``carelake.plans.pipeline``) runs the same functions and writes the
+pipeline (``carelake.plans.warehouse``) runs the same functions and writes the
 tables instead.
 """
 
