@@ -36,15 +36,20 @@ def date_range(df: DataFrame, column: str, start: dt.date, end: dt.date) -> Data
     return df.filter(F.col(column).between(F.lit(start), F.lit(end)))
 
 
+def distinct_values(df: DataFrame, filter_name: str, column: str, *, keep_null: bool = True) -> DataFrame:
+    """Distinct values of one column as ``(filter_name, value)`` rows."""
+    values = df.select(F.lit(filter_name).alias("filter_name"), F.col(column).alias("value")).distinct()
+    return values if keep_null else values.filter(F.col("value").isNotNull())
+
+
+def number_values(values: DataFrame) -> DataFrame:
+    """Add each value's 1-based ``position`` within its filter, in ascending
+    code-point order with NULL first. The window is partitioned by filter and
+    sees distinct values only."""
+    order = Window.partitionBy("filter_name").orderBy(F.col("value").asc_nulls_first())
+    return values.select("filter_name", "value", F.row_number().over(order).cast("int").alias("position"))
+
+
 def filter_values(df: DataFrame, filter_name: str, column: str, *, keep_null: bool = True) -> DataFrame:
-    """Distinct selectable values of one column with their 1-based position in
-    ascending code-point order, NULL first. The window runs over the distinct
-    values only, one partition per filter."""
-    values = df.select(F.col(column).alias("value")).distinct()
-    if not keep_null:
-        values = values.filter(F.col("value").isNotNull())
-    return values.select(
-        F.lit(filter_name).alias("filter_name"),
-        "value",
-        F.row_number().over(Window.orderBy(F.col("value").asc_nulls_first())).cast("int").alias("position"),
-    )
+    """Selectable values of one column with their positions."""
+    return number_values(distinct_values(df, filter_name, column, keep_null=keep_null))

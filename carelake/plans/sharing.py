@@ -14,19 +14,20 @@ from pyspark.sql import functions as F
 
 from carelake.context import RunContext
 from carelake.functions import email_domain_only, keep_last_chars
-from carelake.operators.filters import ALL, date_range, filter_values, multi_select, single_select
+from carelake.operators.filters import ALL, date_range, distinct_values, multi_select, number_values, single_select
 
 
 def filter_options(master: DataFrame, doctors: DataFrame, billing: DataFrame) -> DataFrame:
     """Selectable values per filter with their position (code-point order,
     NULL first). Each filter reads only the distinct values of one column."""
-    return (
-        filter_values(master, "state", "state")
-        .unionByName(filter_values(master, "disease", "primary_disease", keep_null=False))
-        .unionByName(filter_values(doctors, "department", "department"))
-        .unionByName(filter_values(doctors, "doctor", "doctor_name"))
-        .unionByName(filter_values(billing, "insurance_provider", "insurence_provider"))
+    values = (
+        distinct_values(master, "state", "state")
+        .unionByName(distinct_values(master, "disease", "primary_disease", keep_null=False))
+        .unionByName(distinct_values(doctors, "department", "department"))
+        .unionByName(distinct_values(doctors, "doctor", "doctor_name"))
+        .unionByName(distinct_values(billing, "insurance_provider", "insurence_provider"))
     )
+    return number_values(values)
 
 
 def filter_master(
