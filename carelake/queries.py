@@ -23,12 +23,15 @@ from carelake.plans.bronze import bronze_batch
 from carelake.plans.layers import Layers
 from carelake.operators.upsert import upsert_by_key
 
-_LAYERS: dict[tuple[str, str, RunContext], Layers] = {}
+_LAYERS: dict[tuple[str, str, str, RunContext], Layers] = {}
 
 
 def layers(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> Layers:
-    """The shared lazy model of one session, data folder and run context."""
-    key = (spark.sparkContext.applicationId, data_dir, ctx)
+    """The shared lazy model of one session, data folder and run context.
+    Plans are bound to the session time zone when analyzed, so a change of
+    zone gets a model of its own."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    key = (spark.sparkContext.applicationId, zone, data_dir, ctx)
     found = _LAYERS.get(key)
     if found is None or found.spark is not spark:
         found = _LAYERS[key] = Layers(spark, data_dir, ctx)

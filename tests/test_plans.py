@@ -2,6 +2,7 @@
 only the columns they need."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelake import queries as Q
 
@@ -70,3 +71,20 @@ def test_registered_views_answer_sql(spark, small_dir):
         "SELECT count(*) AS n FROM patient_master m JOIN risk_summary r ON r.patient_id = m.patient_id"
     ).first().n
     assert joined == Q.patient_master(spark, small_dir).count()
+
+
+@pytest.mark.parametrize("name", ["patient_master", "audit_count_drift", "feed_to_raw", "report_lab_trend",
+                                  "audit_rejections_today", "exec_appt_trend"])
+def test_results_do_not_depend_on_session_time_zone(spark, odd_dir, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            # Timestamps are compared as instants: epoch microseconds.
+            out = getattr(Q, name)(spark, odd_dir)
+            cols = [F.unix_micros(F.col(c)).alias(c) if t == "timestamp" else F.col(c) for c, t in out.dtypes]
+            results.append(sorted(out.select(*cols).collect(), key=str))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
