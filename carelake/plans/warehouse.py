@@ -34,13 +34,18 @@ from carelake.plans import bronze as bronze_plan
 from carelake.plans import gold
 from carelake.plans import silver as silver_plan
 from carelake.plans.raw import feed_to_raw
-from carelake.sources.store import TableStore
+from carelake.sources.store import TableStore, read_text, write_text
 
 # Rejection-log size above which the post-run validation warns.
 REJECTION_WARN_ROWS = 1000
 
 SILVER_LAYER, BRONZE_LAYER, GOLD_LAYER = "silver", "bronze", "gold"
 
+# Raw parts written by daily runs, and the file in each bronze version that
+# lists the raw parts merged into it.
+RUN_PREFIX = "run="
+RAW_PARTS = "_raw_parts"
+
 
 def write_counted(df: DataFrame, write: Callable[[DataFrame], object]) -> int:
     """Run ``write`` on ``df`` and return how many rows it wrote, measured
@@ -97,7 +102,7 @@ class DailyRun:
 
     @property
     def _part(self) -> str:
-        return f"run={self.run_id}"
+        return f"{RUN_PREFIX}{self.run_id}"
 
     # ingest ---------------------------------------------------------------
     def ingest(self) -> list[tuple[str, str, int]]:
@@ -109,16 +114,30 @@ class DailyRun:
         return concurrently(one, feeds.FEEDS)
 
     # bronze ---------------------------------------------------------------
-    def raw_batch(self, feed: Feed) -> DataFrame:
-        """The raw rows this run appended for ``feed``."""
-        return self.spark.read.parquet(f"{self.store.path(feed.raw_table)}/{self._part}")
-
     def bronze(self) -> list[tuple[str, int]]:
-        """Upsert this run's raw rows into each bronze table."""
+        """Upsert into each bronze table every raw part that it does not hold
+        yet: this run's part, and the part of any earlier run that stopped
+        before its bronze stage committed.
+
+        Each bronze version lists the raw parts merged into it
+        (``_raw_parts``). A version written without the list (a stop between
+        the write and the list) makes the next run merge all parts again,
+        which the upsert absorbs: merging a row twice changes nothing.
+        """
         def one(feed: Feed) -> tuple[str, int]:
-            current = self.store.read(feed.bronze_table) if self.store.exists(feed.bronze_table) else None
-            merged = bronze_plan.merge_into_bronze(current, self.raw_batch(feed), feed, self.ctx)
-            return feed.bronze_table, write_counted(merged, lambda df: self.store.replace(df, feed.bronze_table))
+            current_path = self.store.current_path(feed.bronze_table)
+            listed = read_text(self.spark, f"{current_path}/{RAW_PARTS}") if current_path else None
+            merged_parts = set((listed or "").split())
+            pending = [p for p in self.store.parts(feed.raw_table, RUN_PREFIX) if p not in merged_parts]
+            current = self.store.read(feed.bronze_table) if current_path else None
+            if not pending:
+                return feed.bronze_table, current.count() if current is not None else 0
+            batch = self.store.read_parts(feed.raw_table, pending)
+            merged = bronze_plan.merge_into_bronze(current, batch, feed, self.ctx)
+            written: list[str] = []
+            n = write_counted(merged, lambda df: written.append(self.store.replace(df, feed.bronze_table)))
+            write_text(self.spark, f"{written[0]}/{RAW_PARTS}", "\n".join(sorted(merged_parts | set(pending))))
+            return feed.bronze_table, n
         return concurrently(one, feeds.FEEDS)
 
     # silver ---------------------------------------------------------------

@@ -39,6 +39,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 text file (replacing it)."""
+    fs, jpath = _fs_and_path(spark, path)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small UTF-8 text file's content, or None when it does not exist."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs_and_path(spark, path)
     if not fs.exists(jpath):
@@ -89,6 +111,15 @@ class TableStore:
         Used by streaming batches so a replayed batch rewrites, not repeats."""
         df.write.mode("overwrite").parquet(posixpath.join(self.path(name), part))
 
+    def parts(self, name: str, prefix: str = "") -> list[str]:
+        """Names of an append table's part folders that start with ``prefix``."""
+        return sorted(d for d in list_dirs(self.spark, self.path(name)) if d.startswith(prefix))
+
+    def read_parts(self, name: str, parts: list[str]) -> DataFrame:
+        """The rows of the named parts of an append table, schemas merged."""
+        paths = [posixpath.join(self.path(name), p) for p in parts]
+        return self.spark.read.option("mergeSchema", True).parquet(*paths)
+
     def read_appended(self, name: str) -> DataFrame:
         return (
             self.spark.read.option("mergeSchema", True)

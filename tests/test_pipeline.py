@@ -133,3 +133,23 @@ def test_streaming_ingest_reads_csv_deliveries(spark, tmp_path):
     assert rows["P1"].patient_name == "Ann Lee" and rows["P1"].address == "Street 1\nBlock 2"
     assert rows["P1"].source_file_name == "Patient_records_20240102.csv"
     assert store.read_appended(feeds.PATIENT.raw_table).count() == 3
+
+
+def test_run_after_a_stop_between_ingest_and_bronze(spark, tmp_path):
+    first_day = [_row("P1", "Ann", "a@b.co", 1), _row("P2", "Bo", "b@c.co", 1)]
+    second_day = [_row("P1", "Ann Lee", "a@b.co", 2), _row("P3", "Cy", "c@d.co", 2)]
+    rules = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "dq_rules.parquet"))
+    empty = {f.name: spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001",
+                                                     f"{f.source}.parquet")).limit(0) for f in feeds.FEEDS}
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+    stopped = jobs.DailyRun(store, {**empty, "patient": _patients(spark, first_day)}, rules, run_id="day1")
+    stopped.ingest()
+    # The first day's run stops here; the next day's run must still merge day 1.
+    nxt = jobs.DailyRun(store, {**empty, "patient": _patients(spark, second_day)}, rules, run_id="day2")
+    nxt.ingest()
+    counts = dict(nxt.bronze())
+    assert counts["bronze_patient"] == 3
+    names = {r.patient_id: r.patient_name for r in store.read("bronze_patient").collect()}
+    assert names == {"P1": "Ann Lee", "P2": "Bo", "P3": "Cy"}
+    # Nothing pending: the bronze stage changes nothing.
+    assert dict(nxt.bronze())["bronze_patient"] == 3
