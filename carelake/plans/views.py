@@ -50,11 +50,12 @@ def disease_counts(master: DataFrame) -> DataFrame:
     return grouped.withColumn("pct", round_half_up(pct(F.col("patient_count"), total), 2))
 
 
-def vw_patient_overview(master: DataFrame, risk: DataFrame) -> DataFrame:
+def vw_patient_overview(risk: DataFrame) -> DataFrame:
     """One row per clean patient with its measures and risk score; the disease
-    shown is the patient feed's own ``diease_name``."""
-    scores = risk.select("patient_id", "risk_category", "overall_risk_score")
-    return master.join(scores, "patient_id", "left").select(
+    shown is the patient feed's own ``diease_name``. The risk mart holds one
+    row per master row with every master column, so the view is a projection
+    of it rather than a join of the master with itself."""
+    return risk.select(
         "patient_id", "patient_name", "sex", "state", "age",
         F.col("diease_name").alias("primary_disease"),
         "total_appointments", "last_appointment_date", "unique_diagnoses", "active_medications",

@@ -151,8 +151,7 @@ def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 # Views and KPIs -----------------------------------------------------------------
 
 def vw_patient_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay = layers(spark, data_dir)
-    return views.vw_patient_overview(lay.patient_master, lay.risk_summary)
+    return views.vw_patient_overview(layers(spark, data_dir).risk_summary)
 
 
 def vw_executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
