@@ -87,14 +87,17 @@ def audit_freshness(marts: Mapping[str, DataFrame]) -> DataFrame:
 
 def audit_orphans(appointment: DataFrame, patient: DataFrame) -> DataFrame:
     """Clean appointments whose patient id matches no clean patient; a NULL id
-    never matches. An anti join keyed on patient id."""
-    # NULL ids are orphans by definition and are counted apart, so they never
-    # gather in one join partition; only known ids take part in the anti join.
-    ids = appointment.select("patient_id")
-    known = ids.filter(F.col("patient_id").isNotNull())
-    unmatched = known.join(patient.select("patient_id"), "patient_id", "left_anti").select(F.lit(1).alias("n"))
-    unknown = ids.filter(F.col("patient_id").isNull()).select(F.lit(1).alias("n"))
-    return unmatched.unionByName(unknown).agg(F.count(F.lit(1)).alias("orphan_appointments"))
+    never matches.
+
+    Appointments are first counted per patient id (a partial aggregate), so
+    the anti join sees one row per id however many appointments a patient
+    has; NULL ids are orphans by definition and skip the join entirely."""
+    per_patient = appointment.groupBy("patient_id").agg(F.count(F.lit(1)).alias("n"))
+    known = per_patient.filter(F.col("patient_id").isNotNull())
+    unmatched = known.join(patient.select("patient_id"), "patient_id", "left_anti").select("n")
+    unknown = per_patient.filter(F.col("patient_id").isNull()).select("n")
+    total = unmatched.unionByName(unknown).agg(F.sum("n").alias("orphan_appointments"))
+    return total.select(F.coalesce(F.col("orphan_appointments"), F.lit(0)).cast("long").alias("orphan_appointments"))
 
 
 def audit_age_validity(patient: DataFrame) -> DataFrame:
