@@ -596,3 +596,8 @@ ORACLE_SQL["run_validation"] = (
              + ["SELECT 'gold', 'kpi_summary', 1", "SELECT 'audit', 'dq_rejection_log', count(*) FROM log"])
     + ")"
 )
+
+ORACLE_SQL["silver_billing_documented"] = (
+    WITH_SILVER + "SELECT * REPLACE (upper(trim(payment_status)) AS payment_status), trim(insurence_number) AS "
+    "insurance_number, trim(insurence_provider) AS insurance_provider FROM sb"
+)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from carelake import feeds
 from carelake.context import DEFAULT_CONTEXT, RunContext
-from carelake.plans import audits, gold, reports, sharing, views
+from carelake.plans import audits, gold, reports, sharing, silver, views
 from carelake.plans.bronze import bronze_batch
 from carelake.plans.layers import Layers
 from carelake.operators.upsert import upsert_by_key
@@ -479,3 +479,10 @@ def register_views(spark: SparkSession, data_dir: str, names: tuple[str, ...] =
     for name in names:
         globals()[name](spark, data_dir).createOrReplaceTempView(name)
     return list(names)
+
+
+def silver_billing_documented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bills with the source-to-target mapping's extras: upper-case
+    payment status and the insurance number and provider under their
+    corrected names."""
+    return silver.documented_mappings(layers(spark, data_dir).silver(feeds.BILLING), feeds.BILLING)
