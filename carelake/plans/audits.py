@@ -138,10 +138,19 @@ def _rounded_rate(part: Column, whole: Column) -> Column:
     return F.coalesce(round_half_up(pct(part, whole), 2), F.lit(0.0))
 
 
+def _ruled_tables(standardized: Mapping[str, DataFrame], rules: Sequence[Rule]) -> list[str]:
+    """Tables named by the rules, checked against the tables there are."""
+    tables = sorted({r.table_name for r in rules})
+    unknown = [t for t in tables if t not in standardized]
+    if unknown:
+        raise ValueError(f"rules name tables that do not exist: {unknown}")
+    return tables
+
+
 def dq_pass_rate(standardized: Mapping[str, DataFrame], rules: Sequence[Rule], ctx: RunContext) -> DataFrame:
     """Per table with rules: rows tested, kept, dropped and the pass percent
     (0 when the table is empty)."""
-    tables = sorted({r.table_name for r in rules})
+    tables = _ruled_tables(standardized, rules)
     parts = [
         dq_table_counts(standardized[t], t, [r for r in rules if r.table_name == t], ctx)
         for t in tables
@@ -164,7 +173,7 @@ def dq_rate_gate(
 ) -> DataFrame:
     """Per rule: rows tested, rows it removes (FALSE or NULL), the rejection
     rate and PASS when the unrounded rate is below ``limit_pct``."""
-    tables = sorted({r.table_name for r in rules})
+    tables = _ruled_tables(standardized, rules)
     parts = [
         dq_rule_counts(standardized[t], [r for r in rules if r.table_name == t], ctx)
         for t in tables

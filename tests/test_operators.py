@@ -217,3 +217,15 @@ def test_active_medication_list_keeps_duplicates_in_code_point_order(spark):
     assert (out["P1"].active_med_count, out["P1"].active_medications) == (5, "Z, a, a, b")
     assert out[None].active_med_count is None and out[None].active_medications is None
     assert out["P1"].lab_risk_flag is False
+
+
+def test_rules_for_unknown_tables_are_reported(spark):
+    from carelake.plans import audits
+    rows = spark.createDataFrame([(1,)], "a int")
+    bad = [Rule("X1", "x", "silver_nowhere", "a", "a > 0", "made-up rule")]
+    try:
+        audits.dq_pass_rate({"silver_patient": rows}, bad, CTX)
+    except ValueError as e:
+        assert "silver_nowhere" in str(e)
+    else:
+        raise AssertionError("unknown table not reported")
