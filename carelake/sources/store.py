@@ -39,16 +39,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 text file (replacing it)."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file (replacing it)."""
     fs, jpath = _fs_and_path(spark, path)
     out = fs.create(jpath, True)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(content))
     finally:
         out.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 text file (replacing it)."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """A small UTF-8 text file's content, or None when it does not exist."""
     fs, jpath = _fs_and_path(spark, path)
