@@ -33,11 +33,12 @@ def test_equals_a_scan_of_all_rules(spark):
     assert by_url[None] == by_url["no-scheme.com/en/"] == ("", "")
 
 
-def test_shared_keys_are_told_apart(spark, monkeypatch):
+def test_shared_keys_are_told_apart(tmp_path, monkeypatch):
     monkeypatch.setattr(url_filter.xxhash, "xxh64_intdigest", lambda text: 7)
     rules = [("a.com", "/", "block"), ("b.com", "/", "allow"), ("b.com", "/x", "block")]
-    content = url_filter.digest_file(rules)
-    assert content.count(b"b.com") == 2
+    (tmp_path / "rules").write_bytes(url_filter.digest_file(rules))
+    found = url_filter.RuleFile(str(tmp_path / "rules")).match([("m.b.com", "/x/y"), ("b.com", "/"), ("c.com", "/x")])
+    assert found == {("m.b.com", "/x/y"): ("b.com/x", "block"), ("b.com", "/"): ("b.com/", "allow")}
 
 
 def test_no_rules_and_repeated_rules(spark):
