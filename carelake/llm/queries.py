@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import byte_bpe, token_counts, url_filter
+from carelake.llm import byte_bpe, max_score, nearest, token_counts, url_filter, vectors
+from carelake.llm.shared import staged
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +67,21 @@ def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
+
+
+def _vectors(spark: SparkSession, data_dir: str, vector: Column) -> DataFrame:
+    return vectors.vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id"), vector)
+
+
+def embedding_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 rows of highest inner product for every 20th embedding, in steps of 1/64."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double"))
+    rows = staged(_vectors(spark, data_dir, steps), "embedding-steps")
+    return max_score.top_products(rows, rows.where(F.col("id") % 20 == 0), k=20)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest rows found for every 100th embedding; zero vectors take no part."""
+    rows = _vectors(spark, data_dir, F.col("embedding")).where(F.exists("vector", lambda x: x != 0))
+    rows = staged(rows, "embeddings")
+    return nearest.nearest_neighbours(rows, rows.where(F.col("id") % 100 == 0), k=10)
