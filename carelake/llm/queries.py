@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import byte_bpe, max_score, nearest, token_counts, url_filter, vectors
+from carelake.llm import byte_bpe, max_score, mixing, nearest, quality, token_counts, url_filter, vectors
 from carelake.llm.shared import staged
 
 
@@ -85,3 +85,44 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _vectors(spark, data_dir, F.col("embedding")).where(F.exists("vector", lambda x: x != 0))
     rows = staged(rows, "embeddings")
     return nearest.nearest_neighbours(rows, rows.where(F.col("id") % 100 == 0), k=10)
+
+
+#: Score from which a document counts as good.
+GOOD = 0.7
+#: Most passes over the documents of a small source.
+MAX_REPEATS = 2.0
+
+
+def word_count(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0))
+
+
+def _quality_model(spark: SparkSession, data_dir: str, stats: DataFrame) -> quality.RuleModel:
+    """Rules fitted to the labelled documents that aren't held out, from (doc_id, stats)."""
+    labels = _table(spark, data_dir, "labels").where(~F.coalesce(held_out("doc_id", 4, 2), F.lit(True)))
+    return quality.fit(stats.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id"))
+
+
+def held_out(doc_id: str, folds: int, fold: int) -> Column:
+    """Whether an id's checksum falls into a fold; NULL for a NULL id."""
+    return F.crc32(F.col(doc_id).cast("string")) % folds == fold
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, by rules fitted to three quarters of the labels."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", quality.statistics(F.col("text")).alias("stats"))
+    stats = staged(docs, "statistics")
+    scored = stats.withColumn("score", _quality_model(spark, data_dir, stats).score(F.col("stats")))
+    return scored.select(
+        "doc_id",
+        F.coalesce(held_out("doc_id", 4, 2), F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD).cast("int").alias("predicted"),
+    )
+
+
+def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order in which documents are drawn so that no source drowns the others."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("n_words"))
+    drawn = mixing.mix_sources(docs, F.col("source"), F.col("doc_id"), F.col("n_words"), max_repeats=MAX_REPEATS)
+    return drawn.select("row.doc_id", "row.source", "row.n_words", "epoch", "position")
