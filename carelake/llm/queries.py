@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import byte_bpe, max_score, mixing, nearest, quality, token_counts, url_filter, vectors
+from carelake.llm import byte_bpe, max_score, mixing, near_duplicates, nearest, quality, token_counts, url_filter, vectors
 from carelake.llm.shared import staged
 
 
@@ -126,3 +126,9 @@ def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("n_words"))
     drawn = mixing.mix_sources(docs, F.col("source"), F.col("doc_id"), F.col("n_words"), max_repeats=MAX_REPEATS)
     return drawn.select("row.doc_id", "row.source", "row.n_words", "epoch", "position")
+
+
+def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies and the number of documents it is linked to."""
+    found = near_duplicates.classes(_table(spark, data_dir, "documents"), F.col("doc_id"), F.col("text"))
+    return found.select("doc_id", "class_id", "n_links")
