@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import byte_bpe, max_score, mixing, near_duplicates, nearest, quality, token_counts, url_filter, vectors
+from carelake.llm import byte_bpe, line_dedup, max_score, mixing, near_duplicates, nearest, quality, token_counts, url_filter, vectors
 from carelake.llm.shared import staged
 
 
@@ -132,3 +132,9 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies and the number of documents it is linked to."""
     found = near_duplicates.classes(_table(spark, data_dir, "documents"), F.col("doc_id"), F.col("text"))
     return found.select("doc_id", "class_id", "n_links")
+
+
+def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that the corpus holds elsewhere."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.dedup_lines(docs, F.col("doc_id"))
