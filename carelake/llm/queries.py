@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import byte_bpe, line_dedup, max_score, mixing, near_duplicates, nearest, quality, token_counts, url_filter, vectors
+from carelake.llm import byte_bpe, language_model, line_dedup, max_score, mixing, near_duplicates, nearest, quality, token_counts, url_filter, vectors
 from carelake.llm.shared import staged
 
 
@@ -97,7 +97,7 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0))
 
 
-def _quality_model(spark: SparkSession, data_dir: str, stats: DataFrame) -> quality.RuleModel:
+def quality_model(spark: SparkSession, data_dir: str, stats: DataFrame) -> quality.RuleModel:
     """Rules fitted to the labelled documents that aren't held out, from (doc_id, stats)."""
     labels = _table(spark, data_dir, "labels").where(~F.coalesce(held_out("doc_id", 4, 2), F.lit(True)))
     return quality.fit(stats.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id"))
@@ -112,7 +112,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, by rules fitted to three quarters of the labels."""
     docs = _table(spark, data_dir, "documents").select("doc_id", quality.statistics(F.col("text")).alias("stats"))
     stats = staged(docs, "statistics")
-    scored = stats.withColumn("score", _quality_model(spark, data_dir, stats).score(F.col("stats")))
+    scored = stats.withColumn("score", quality_model(spark, data_dir, stats).score(F.col("stats")))
     return scored.select(
         "doc_id",
         F.coalesce(held_out("doc_id", 4, 2), F.lit(False)).alias("held_out"),
@@ -138,3 +138,11 @@ def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that the corpus holds elsewhere."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.dedup_lines(docs, F.col("doc_id"))
+
+
+def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a model of four fifths of the documents."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", F.coalesce(held_out("doc_id", 5, 1), F.lit(False)).alias("held_out"))
+    model = language_model.LanguageModel(docs.where(~F.col("held_out")), F.col("text"))
+    scored = model.score(docs, F.col("text"), ["doc_id", "held_out"])
+    return scored.select("row.doc_id", "row.held_out", "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
