@@ -58,14 +58,18 @@ def probe_keys(line: Column, edits: int) -> list[Column]:
     return keys
 
 
+def characters(line: Column) -> Column:
+    """The characters of a line as an array."""
+    return F.filter(F.split(line, ""), lambda c: c != "")
+
+
 def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether two lines are at most ``edits`` single-character edits apart.
+    """Whether two lines, as ``characters``, are at most ``edits`` single-character edits apart.
 
     Bit d of ``reached[e]`` says that the characters of ``a`` read so far
     match, with at most e edits, those of ``b`` up to d - edits places further on. A
     character of ``a`` updates all these diagonals at once.
     """
-    left, right = F.split(a, ""), F.split(b, "")
     band = (1 << (2 * edits + 1)) - 1
 
     def closed(reached: list[Column]) -> list[Column]:  # skip characters of b
@@ -82,7 +86,7 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
         i, reached = before["i"], [before[f"r{e}"] for e in range(edits + 1)]
         equal = F.lit(0)
         for d in range(2 * edits + 1):
-            same = F.coalesce(F.get(right, i + (d - edits)) == character, F.lit(False))
+            same = F.coalesce(F.get(b, i + (d - edits)) == character, F.lit(False))
             equal = equal + F.when(same, 1 << d).otherwise(0)
         out = []
         for e in range(edits + 1):
@@ -93,10 +97,9 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
         return state(i + 1, out)
 
     start = state(F.lit(0), [F.lit(1 << edits)] + [F.lit(0)] * edits)
-    place = F.length(b) - F.length(a) + edits
-    last = F.aggregate(left, start, step, lambda s: s[f"r{edits}"])
-    near = place.between(0, 2 * edits) & (F.call_function("shiftright", last, place).bitwiseAND(F.lit(1)) == 1)
-    return F.when(F.length(a) == 0, F.length(b) <= edits).otherwise(near)
+    place = F.size(b) - F.size(a) + edits
+    last = F.aggregate(a, start, step, lambda s: s[f"r{edits}"])
+    return place.between(0, 2 * edits) & (F.call_function("shiftright", last, place).bitwiseAND(F.lit(1)) == 1)
 
 
 def dedup_lines(docs: DataFrame, doc_id: Column, text: str = "text", edits: int = 1, min_length: int = 20) -> DataFrame:
@@ -150,8 +153,11 @@ def _nearly_repeated(lines: DataFrame, edits: int) -> DataFrame:
     # Few lines share a segment with another one; only for those the text is joined again.
     hit = indexed.join(probes, (indexed["segment"] == probes["segment"]) & (F.col("key") != F.col("other")), "left_semi")
     hitting = probes.join(indexed, (indexed["segment"] == probes["segment"]) & (F.col("key") != F.col("other")), "left_semi")
-    shorter = hit.join(distinct, "key")
-    longer = hitting.join(distinct.select(F.col("key").alias("other"), F.col("line").alias("longer")), "other")
-    ahead = (F.length("longer") > F.length("line")) | ((F.length("longer") == F.length("line")) & (F.col("longer") < F.col("line")))
-    near = ahead & within_edits(F.col("line"), F.col("longer"), edits)
+    # The characters are columns of their own, so that no comparison splits a line again.
+    shorter = hit.join(distinct, "key").withColumn("characters", characters(F.col("line")))
+    others = distinct.select(F.col("key").alias("other"), F.col("line").alias("longer"))
+    longer = hitting.join(others, "other").withColumn("longer_characters", characters(F.col("longer")))
+    n, m = F.size("characters"), F.size("longer_characters")
+    ahead = (m > n) | ((m == n) & (F.col("longer") < F.col("line")))
+    near = ahead & within_edits(F.col("characters"), F.col("longer_characters"), edits)
     return shorter.join(longer, (shorter["segment"] == longer["segment"]) & near, "left_semi").select("key", "line").distinct()

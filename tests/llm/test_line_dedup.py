@@ -69,8 +69,9 @@ def test_edit_distance(spark):
             b = typo(draw, b) if b else b
         pairs.append((a, b))
     df = spark.createDataFrame(pairs, "a string, b string")
+    left, right = line_dedup.characters(F.col("a")), line_dedup.characters(F.col("b"))
     for edits in (1, 2, 3):
-        rows = df.select("a", "b", line_dedup.within_edits(F.col("a"), F.col("b"), edits).alias("near")).collect()
+        rows = df.select("a", "b", line_dedup.within_edits(left, right, edits).alias("near")).collect()
         assert [r.near for r in rows] == [distance(r.a, r.b) <= edits for r in rows]
 
 
