@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted business date layouts, tried in this order: month first, then ISO.
-MDY_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+MDY_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 

@@ -7,19 +7,18 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NON_WORD_RUN = re.compile(r"[^A-Za-z0-9_]+")
 
 
 def normalize_header(name: str) -> str:
-    """Normalize a landed header: each run of characters outside ``[A-Za-z0-9_]``
-    becomes one ``_``, outer underscores are stripped and the result is
-    lower-cased. An empty result becomes ``col_unknown``.
+    """A landed header as a column name: its words (ASCII letters, digits and
+    underscores) in lower case, joined by ``_``, without outer underscores. A
+    header without any word is named ``col_unknown``.
 
     >>> normalize_header("payment_mode(UPI/cash)")
     'payment_mode_upi_cash'
     """
-    cleaned = _NON_WORD_RUN.sub("_", name).strip("_").lower()
-    return cleaned or "col_unknown"
+    words = re.findall(r"\w+", name.lower(), flags=re.ASCII)
+    return "_".join(words).strip("_") or "col_unknown"
 
 
 def upper_trim(c: Column) -> Column:

@@ -8,14 +8,9 @@ from pyspark.sql.types import StringType
 
 
 def trim_strings(df: DataFrame) -> DataFrame:
-    """Lower-case column names (spaces become ``_``) and remove outer spaces
-    (U+0020 only) from every string column, in one projection."""
-    cols = []
-    for field in df.schema.fields:
-        name = field.name.strip().lower().replace(" ", "_")
-        c = F.col(f"`{field.name}`")
-        cols.append((F.trim(c) if isinstance(field.dataType, StringType) else c).alias(name))
-    return df.select(*cols)
+    """Remove outer spaces (U+0020 only) from every string column, in one projection."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({name: F.trim(f"`{name}`") for name in texts})
 
 
 def stamp_layer(df: DataFrame, stamps: dict[str, Column]) -> DataFrame:

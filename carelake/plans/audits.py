@@ -153,12 +153,12 @@ def dq_pass_rate(standardized: Mapping[str, DataFrame], rules: Sequence[Rule], c
     tables = _ruled_tables(standardized, rules)
     parts = [
         dq_table_counts(standardized[t], t, [r for r in rules if r.table_name == t], ctx)
-        for t in tables
+        for t in tables or standardized
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(
+    return out.where(F.lit(bool(tables))).select(
         "table_name", "total_rows", "passed_rows",
         (F.col("total_rows") - F.col("passed_rows")).alias("failed_rows"),
         _rounded_rate(F.col("passed_rows"), F.col("total_rows")).alias("pass_pct"),
@@ -176,7 +176,7 @@ def dq_rate_gate(
     tables = _ruled_tables(standardized, rules)
     parts = [
         dq_rule_counts(standardized[t], [r for r in rules if r.table_name == t], ctx)
-        for t in tables
+        for t in tables or standardized
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -72,7 +72,8 @@ class Layers:
     def rejection_log(self) -> DataFrame:
         """Rejection-log rows of one silver run over every feed with rules."""
         tables = {r.table_name for r in self.rules}
-        parts = [self.rejections(f) for f in feeds.FEEDS if f.silver_table in tables]
+        # Without any rule the log has the same columns and no rows.
+        parts = [self.rejections(f) for f in feeds.FEEDS if f.silver_table in tables or not tables]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

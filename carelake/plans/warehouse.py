@@ -119,8 +119,8 @@ class DailyRun:
         yet: this run's part, and the part of any earlier run that stopped
         before its bronze stage committed.
 
-        Each bronze version lists the raw parts merged into it
-        (``_raw_parts``). A version written without the list (a stop between
+        Each bronze version lists the commits of the raw parts merged into it
+        (``_raw_parts``), so a part that was written again is merged again. A version written without the list (a stop between
         the write and the list) makes the next run merge all parts again,
         which the upsert absorbs: merging a row twice changes nothing.
         """
@@ -128,7 +128,8 @@ class DailyRun:
             current_path = self.store.current_path(feed.bronze_table)
             listed = read_text(self.spark, f"{current_path}/{RAW_PARTS}") if current_path else None
             merged_parts = set((listed or "").split())
-            pending = [p for p in self.store.parts(feed.raw_table, RUN_PREFIX) if p not in merged_parts]
+            parts = self.store.parts(feed.raw_table, RUN_PREFIX)
+            pending = [p for p, commit in parts.items() if commit not in merged_parts]
             current = self.store.read(feed.bronze_table) if current_path else None
             if not pending:
                 return feed.bronze_table, current.count() if current is not None else 0
@@ -136,7 +137,7 @@ class DailyRun:
             merged = bronze_plan.merge_into_bronze(current, batch, feed, self.ctx)
             written: list[str] = []
             n = write_counted(merged, lambda df: written.append(self.store.replace(df, feed.bronze_table)))
-            write_text(self.spark, f"{written[0]}/{RAW_PARTS}", "\n".join(sorted(merged_parts | set(pending))))
+            write_text(self.spark, f"{written[0]}/{RAW_PARTS}", "\n".join(sorted(merged_parts | {parts[p] for p in pending})))
             return feed.bronze_table, n
         return concurrently(one, feeds.FEEDS)
 

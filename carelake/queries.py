@@ -22,6 +22,7 @@ from carelake.plans import audits, gold, reports, sharing, silver, views
 from carelake.plans.bronze import bronze_batch
 from carelake.plans.layers import Layers
 from carelake.operators.upsert import upsert_by_key
+from carelake.sources.store import TableStore, new_warehouse_root
 
 _LAYERS: dict[tuple[str, str, str, RunContext], Layers] = {}
 
@@ -38,6 +39,22 @@ def layers(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT
     return found
 
 
+def stored(spark: SparkSession, tables: dict[str, DataFrame]) -> TableStore:
+    """Write each table whole into a fresh warehouse."""
+    store = TableStore(spark, new_warehouse_root(spark, "tables"))
+    for name, df in tables.items():
+        store.replace(df, name)
+    return store
+
+
+def _mart(name: str, doc: str):
+    """A query that writes a mart of the shared model and returns the stored rows."""
+    def query(spark: SparkSession, data_dir: str) -> DataFrame:
+        return stored(spark, {name: getattr(layers(spark, data_dir), name)}).read(name)
+    query.__name__, query.__doc__ = name, doc
+    return query
+
+
 # Raw and bronze ---------------------------------------------------------------
 
 def feed_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +82,9 @@ def upsert_batch(spark: SparkSession, data_dir: str, cutoff: dt.datetime = UPSER
     before = F.unix_micros(F.col("ingestion_timestamp")) < F.lit(micros)
     target = bronze_batch(raw.filter(before), feeds.APPOINTMENT, lay.ctx)
     batch = bronze_batch(raw.filter(~before), feeds.APPOINTMENT, lay.ctx)
-    merged = upsert_by_key(target, batch, feeds.APPOINTMENT.keys)
-    return merged.select(
+    table = feeds.APPOINTMENT.bronze_table
+    store = stored(spark, {table: upsert_by_key(target, batch, feeds.APPOINTMENT.keys)})
+    return store.read(table).select(
         "appointment_id", "patient_id", "doctor_name", "doctore_id", "booking_date", "department",
         "visit_type", "status_y_n", "ingestion_timestamp", "record_hash",
     )
@@ -76,9 +94,13 @@ def upsert_batch(spark: SparkSession, data_dir: str, cutoff: dt.datetime = UPSER
 
 def _silver(feed: feeds.Feed):
     def query(spark: SparkSession, data_dir: str) -> DataFrame:
-        return layers(spark, data_dir).silver(feed)
+        lay = layers(spark, data_dir)
+        store = stored(spark, {feed.silver_table: lay.silver(feed)})
+        if any(rule.table_name == feed.silver_table for rule in lay.rules):
+            store.append(lay.rejections(feed), feeds.REJECTION_LOG)
+        return store.read(feed.silver_table)
     query.__name__ = feed.silver_table
-    query.__doc__ = f"The clean, typed {feed.name} table after the declarative rules."
+    query.__doc__ = f"Write the clean, typed {feed.name} table and log the rows that its rules reject."
     return query
 
 
@@ -92,7 +114,10 @@ silver_patient_history = _silver(feeds.HISTORY)
 
 
 def dq_rejection_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layers(spark, data_dir).rejection_log
+    """Append every table's rejected rows to the rejection log and return it."""
+    store = TableStore(spark, new_warehouse_root(spark, "tables"))
+    store.append(layers(spark, data_dir).rejection_log, feeds.REJECTION_LOG)
+    return store.read_appended(feeds.REJECTION_LOG)
 
 
 def dq_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,16 +132,13 @@ def dq_rate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Gold marts ---------------------------------------------------------------------
 
-def patient_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layers(spark, data_dir).patient_master
+patient_master = _mart("patient_master", "One row per patient with visits, labs and money.")
 
 
-def clinical_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layers(spark, data_dir).clinical_summary
+clinical_summary = _mart("clinical_summary", "One row per diagnosed patient with labs and active medication.")
 
 
-def financial_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layers(spark, data_dir).financial_summary
+financial_summary = _mart("financial_summary", "One row per billed patient.")
 
 
 def financial_summary_status_folded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,28 +146,26 @@ def financial_summary_status_folded(spark: SparkSession, data_dir: str) -> DataF
     return gold.financial_summary_status_folded(lay.silver(feeds.BILLING), lay.silver(feeds.PATIENT))
 
 
-def doctor_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layers(spark, data_dir).doctor_performance
+doctor_performance = _mart("doctor_performance", "One row per doctor, name and department.")
 
 
 def doctor_unique_patients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.doctor_unique_patients_approx(layers(spark, data_dir).silver(feeds.APPOINTMENT))
 
 
-def medication_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layers(spark, data_dir).medication_adherence
+medication_adherence = _mart("medication_adherence", "One row per patient and disease.")
 
 
 def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layers(spark, data_dir).risk_summary.select(*gold.RISK_COLUMNS)
+    """Write every patient's scores on age, labs and unpaid cost."""
+    store = stored(spark, {"risk_summary": layers(spark, data_dir).risk_summary})
+    return store.read("risk_summary").select(*gold.RISK_COLUMNS)
 
 
-def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layers(spark, data_dir).kpi_summary
+kpi_summary = _mart("kpi_summary", "One row of headline figures.")
 
 
-def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layers(spark, data_dir).risk_distribution
+risk_distribution = _mart("risk_distribution", "Scored patients per risk category.")
 
 
 # Views and KPIs -----------------------------------------------------------------

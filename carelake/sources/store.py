@@ -116,9 +116,16 @@ class TableStore:
         Used by streaming batches so a replayed batch rewrites, not repeats."""
         df.write.mode("overwrite").parquet(posixpath.join(self.path(name), part))
 
-    def parts(self, name: str, prefix: str = "") -> list[str]:
-        """Names of an append table's part folders that start with ``prefix``."""
-        return sorted(d for d in list_dirs(self.spark, self.path(name)) if d.startswith(prefix))
+    def parts(self, name: str, prefix: str = "") -> dict[str, str]:
+        """An append table's committed parts whose names start with
+        ``prefix``, each with an id of its commit. A part that is written
+        again gets a new id; a part whose write didn't finish isn't listed."""
+        found = {}
+        for part in list_dirs(self.spark, self.path(name)):
+            fs, marker = _fs_and_path(self.spark, posixpath.join(self.path(name), part, "_SUCCESS"))
+            if part.startswith(prefix) and fs.exists(marker):
+                found[part] = f"{part}@{fs.getFileStatus(marker).getModificationTime()}"
+        return found
 
     def read_parts(self, name: str, parts: list[str]) -> DataFrame:
         """The rows of the named parts of an append table, schemas merged."""

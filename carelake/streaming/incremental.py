@@ -18,7 +18,8 @@ which suits a scheduled job; a continuous trigger works the same way.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -98,6 +99,17 @@ def incremental_ingest(
     ``schemas`` by feed name) and report each bronze table's row count."""
     # The seven streams run side by side; each stops when its landed files
     # are processed.
+    with listing_tasks(spark, spark.sparkContext.defaultParallelism):
+        _run_streams(spark, landing, schemas, store, checkpoint_root, ctx, max_files_per_batch, file_format)
+    rows = []
+    for feed in feeds.FEEDS:
+        # A feed with no delivery landed yet has no bronze table: 0 rows.
+        exists = store.exists(feed.bronze_table)
+        rows.append((feed.bronze_table, store.read(feed.bronze_table).count() if exists else 0))
+    return counts_frame(spark, rows, "bronze_table string, row_count long")
+
+
+def _run_streams(spark, landing, schemas, store, checkpoint_root, ctx, max_files_per_batch, file_format) -> None:
     running = [
         start_stream(spark, feed, landing[feed.name], schemas[feed.name], store,
                      posixpath.join(checkpoint_root, feed.name), ctx, max_files_per_batch, file_format)
@@ -105,9 +117,16 @@ def incremental_ingest(
     ]
     for query in running:
         query.awaitTermination()
-    rows = []
-    for feed in feeds.FEEDS:
-        # A feed with no delivery landed yet has no bronze table: 0 rows.
-        exists = store.exists(feed.bronze_table)
-        rows.append((feed.bronze_table, store.read(feed.bronze_table).count() if exists else 0))
-    return counts_frame(spark, rows, "bronze_table string, row_count long")
+
+
+@contextmanager
+def listing_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """List landing folders in at most ``tasks`` tasks. By default Spark starts
+    one for every folder, and a landing area has one folder per delivery."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, tasks)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -29,7 +29,9 @@ def test_no_python_or_cartesian(spark, small_dir, name):
     ("financial_summary", {"billing_records", "patient_records", "dq_rules"}),
 ])
 def test_reports_scan_only_their_feeds(spark, small_dir, name, feeds_read):
-    plan = _plan(getattr(Q, name)(spark, small_dir))
+    # Marts are taken from the lazy model: their queries read the stored table back.
+    lazy = getattr(Q.layers(spark, small_dir), name, None)
+    plan = _plan(getattr(Q, name)(spark, small_dir) if lazy is None else lazy)
     scanned = {f for f in ("patient_records", "appointment_records", "diagnosis_records", "medications",
                            "lab_reports", "billing_records", "patient_history")
                if f"{f}.parquet" in plan}
