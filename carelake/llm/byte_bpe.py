@@ -189,7 +189,8 @@ class ByteBpe:
                 out += shared.value.encode([t or "" for t in texts.slice(start, at_once).to_pylist()])
             return pa.array(out, pa.binary())
 
-        return encode_texts(text)
+        # Ids are often used more than once in a query. Marked like this, Spark encodes each text once.
+        return encode_texts.asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes of packed ids; NULL for NULL. An unknown id is an error."""
