@@ -8,8 +8,9 @@ itself that can be a segment of a line of its length or a little less. Matches
 are verified by a banded edit distance that keeps the whole band in one
 integer.
 
-Only built-in column functions are used. Verification is the condition of a
-semi join, so no pair of lines is ever a row.
+Only built-in column functions are used. The segments are compared by hash, and
+only lines that share one with another line are shuffled as text. Verification
+is the condition of a semi join, so no pair of lines is ever a row.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.shared import packed, unpacked
+from carelake.llm.shared import packed, staged, unpacked
 
 SEPARATOR = "\n"
+#: 64-bit words in the bitmap that is broadcast to leave out keys without a match.
+BITMAP_WORDS = 1 << 18
 
 
 def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
@@ -36,28 +39,31 @@ def _key(line: Column, length: Column, i: int, start: Column, size: Column) -> C
     return F.xxhash64(F.lit(i), length, F.substring(line, start + 1, size))
 
 
-def index_keys(line: Column, edits: int) -> list[Column]:
-    """A key for each segment of a line."""
-    length = F.length(line)
-    return [_key(line, length, i, *_segment(length, i, edits)) for i in range(edits + 1)]
-
-
 def _shifts(i: int, shorter: int, edits: int) -> Iterator[int]:
     """How far segment i of a line can lie to the right in one that is longer by ``shorter``."""
     yield from range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1)
 
 
+def _probes(edits: int) -> list[tuple[int, int, int]]:
+    """(characters that the other line is shorter by, segment, shift) of every substring to look up."""
+    return [(shorter, i, shift) for shorter in range(edits + 1) for i in range(edits + 1) for shift in _shifts(i, shorter, edits)]
+
+
 def probe_keys(line: Column, edits: int) -> list[Column]:
     """The keys of every substring that can be a segment of a line of equal or lesser length."""
     keys = []
-    for shorter in range(edits + 1):
+    for shorter, i, shift in _probes(edits):
         length = F.length(line) - shorter
-        for i in range(edits + 1):
-            start, size = _segment(length, i, edits)
-            keys += [_key(line, length, i, start + shift, size) for shift in _shifts(i, shorter, edits)]
+        start, size = _segment(length, i, edits)
+        keys.append(_key(line, length, i, start + shift, size))
     return keys
 
 
+def index_places(edits: int) -> list[int]:
+    """Which of the ``probe_keys`` are the line's own segments, under which others find it."""
+    return [n for n, (shorter, _, shift) in enumerate(_probes(edits)) if shorter == shift == 0]
+
+
 def characters(line: Column) -> Column:
     """The characters of a line as an array."""
     return F.filter(F.split(line, ""), lambda c: c != "")
@@ -120,13 +126,14 @@ def dedup_lines(docs: DataFrame, doc_id: Column, text: str = "text", edits: int
         doc_id.alias("doc_id"), F.xxhash64(f"`{text}`").alias("text_key"), F.posexplode(lines).alias("position", "line")
     ).where(F.length("line") >= min_length)
     key, check = F.xxhash64("line"), F.xxhash64(F.lit(1), "line")
-    places = found.select("doc_id", "text_key", "position", key.alias("key"), check.alias("check"))
+    probes = F.array(*probe_keys(F.col("line"), edits))
+    places = staged(found.select("doc_id", "text_key", "position", key.alias("key"), check.alias("check"), probes.alias("probes")), "lines")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "position")).alias("first")
     repeated = places.groupBy("key", "check").agg(F.count("*").alias("n"), first).where("n > 1").select(
         "key", "check", F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_text"), F.col("first.position").alias("first_position")
     )
     nowhere = F.lit(None)
-    near = _nearly_repeated(found.select(key.alias("key"), "line"), edits).select(
+    near = _nearly_repeated(found.select(key.alias("key"), "line"), places, edits).select(
         "key", check.alias("check"), nowhere.alias("first_id"), nowhere.alias("first_text"), nowhere.alias("first_position")
     )
     is_first = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_text")) & (F.col("position") == F.col("first_position"))
@@ -145,19 +152,41 @@ def dedup_lines(docs: DataFrame, doc_id: Column, text: str = "text", edits: int
     return unpacked(joined, docs.columns, **{text: F.when(F.col("gone").isNull(), whole).otherwise(shorter)})
 
 
-def _nearly_repeated(lines: DataFrame, edits: int) -> DataFrame:
-    """The lines (key, line) that a longer or earlier line is within ``edits`` edits of."""
-    distinct = lines.groupBy("key").agg(F.first("line").alias("line"))
-    indexed = distinct.select("key", F.explode(F.array(*index_keys(F.col("line"), edits))).alias("segment"))
-    probes = distinct.select(F.col("key").alias("other"), F.explode(F.array(*probe_keys(F.col("line"), edits))).alias("segment"))
-    # Few lines share a segment with another one; only for those the text is joined again.
-    hit = indexed.join(probes, (indexed["segment"] == probes["segment"]) & (F.col("key") != F.col("other")), "left_semi")
-    hitting = probes.join(indexed, (indexed["segment"] == probes["segment"]) & (F.col("key") != F.col("other")), "left_semi")
-    # The characters are columns of their own, so that no comparison splits a line again.
-    shorter = hit.join(distinct, "key").withColumn("characters", characters(F.col("line")))
-    others = distinct.select(F.col("key").alias("other"), F.col("line").alias("longer"))
-    longer = hitting.join(others, "other").withColumn("longer_characters", characters(F.col("longer")))
+def _nearly_repeated(lines: DataFrame, places: DataFrame, edits: int) -> DataFrame:
+    """The lines (key, line) that a longer or earlier line is within ``edits`` edits of.
+
+    ``places`` holds the lines' keys and ``probe_keys``.
+    """
+    probes = places.select("key", F.posexplode("probes").alias("place", "segment")).select("key", "segment", F.col("place").isin(index_places(edits)).alias("own"))
+    by_segment = probes.groupBy("segment").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.max("own").alias("own"))
+    shared = staged(by_segment.where("own and low != high").select("segment"), "shared-segments")
+    candidates = _matching(probes, "segment", shared).groupBy("key", "segment").agg(F.max("own").alias("own"))
+    candidates = staged(candidates, "candidate-lines")
+    texts = _matching(lines, "key", candidates.select("key")).groupBy("key").agg(F.first("line").alias("line"))
+    # The characters are a column of their own, so that no comparison splits a line again.
+    found = candidates.join(texts, "key").withColumn("characters", characters(F.col("line")))
+    shorter = found.where("own").drop("own")
+    longer = found.select(F.col("segment").alias("probe"), F.col("line").alias("longer"), F.col("characters").alias("longer_characters"))
     n, m = F.size("characters"), F.size("longer_characters")
     ahead = (m > n) | ((m == n) & (F.col("longer") < F.col("line")))
     near = ahead & within_edits(F.col("characters"), F.col("longer_characters"), edits)
-    return shorter.join(longer, (shorter["segment"] == longer["segment"]) & near, "left_semi").select("key", "line").distinct()
+    return shorter.join(longer, (F.col("segment") == F.col("probe")) & near, "left_semi").select("key", "line").distinct()
+
+
+def _matching(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose key, a hash, is among the ``wanted`` ones.
+
+    Most others are left out before the shuffle, by a bitmap of the wanted
+    keys. It has at most ``BITMAP_WORDS`` words, so it can be broadcast however
+    many keys there are.
+    """
+
+    def word(hashed: str) -> Column:
+        return F.pmod(hashed, F.lit(BITMAP_WORDS)).cast("int")
+
+    def bit(hashed: str) -> Column:
+        return F.call_function("shiftright", F.col(hashed), F.lit(32)).bitwiseAND(F.lit(63)).cast("int")
+
+    bits = wanted.groupBy(word(key).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(key))).alias("bits"))
+    likely = rows.join(F.broadcast(bits), (word(key) == F.col("word")) & (F.getbit("bits", bit(key)) == 1)).select(*rows.columns)
+    return likely.join(wanted.distinct(), key, "left_semi")
