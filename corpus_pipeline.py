@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm import byte_bpe, line_dedup, mixing, near_duplicates, quality, queries
-from carelake.llm.shared import staged
+from carelake.llm.shared import packed, staged, unpacked
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,9 +25,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
     It is fitted to the labelled documents among ``docs``; without any, all stay.
     """
-    stats = staged(docs.select("doc_id", quality.statistics(F.col("text")).alias("stats")), "statistics")
-    model = queries.quality_model(spark, data_dir, stats)
-    return docs.where(model.score(quality.statistics(F.col("text"))) >= queries.GOOD)
+    # The statistics are written with the rows: the model names each many times, and would compute it as often.
+    rows = staged(packed(docs, doc_id=F.col("doc_id"), stats=quality.statistics(F.col("text"))), "statistics")
+    model = queries.quality_model(spark, data_dir, rows)
+    return unpacked(rows.where(model.score(F.col("stats")) >= queries.GOOD), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
