@@ -41,10 +41,10 @@ def test_filter_holds_the_most_frequent(size):
     assert (lm.read_counts(bits, draw.integers(0, 1 << 63, 10_000, dtype=np.uint64)) > 0).mean() < 0.06
 
 
-@pytest.mark.parametrize("common", [2, 1000])
-def test_scores_follow_exact_counts(spark, common):
+@pytest.mark.parametrize("common, filter_bytes", [(2, 1 << 16), (1000, 1 << 16), (2, 64), (1000, 64), (2, 1)])
+def test_scores_follow_exact_counts(spark, common, filter_bytes):
     docs = spark.createDataFrame([(i, t, 1.5) for i, t in enumerate(TEXTS)], "doc_id long, text string, score double")
-    model = lm.LanguageModel(docs.where("doc_id % 4 <> 2"), F.col("text"), filter_bytes=1 << 16, common_words=common)
+    model = lm.LanguageModel(docs.where("doc_id % 4 <> 2"), F.col("text"), filter_bytes=filter_bytes, common_words=common)
     train = [words(t) for i, t in enumerate(TEXTS) if i % 4 != 2]
     single = Counter(w for t in train for w in t)
     both = Counter(p for t in train for p in zip([None, *t], t))
