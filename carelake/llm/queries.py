@@ -76,7 +76,9 @@ def _vectors(spark: SparkSession, data_dir: str, vector: Column) -> DataFrame:
 def embedding_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 rows of highest inner product for every 20th embedding, in steps of 1/64."""
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double"))
-    rows = staged(_vectors(spark, data_dir, steps), "embedding-steps")
+    # Whole numbers have no NaN or infinity, so those vectors are left out before.
+    usable = F.when(vectors.is_finite(F.col("embedding")), steps)
+    rows = staged(_vectors(spark, data_dir, usable), "embedding-steps")
     return max_score.top_products(rows, rows.where(F.col("id") % 20 == 0), k=20)
 
 

@@ -19,6 +19,12 @@ from pyspark.sql import functions as F
 
 from carelake.llm.shared import staged
 
+
+def is_finite(vector: Column) -> Column:
+    """Whether all components are numbers; NULL for a NULL vector."""
+    return F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
 def vectors(df: DataFrame, vec_id: Column, vector: Column) -> DataFrame:
     """The usable vectors as (id long, vector array<double>), one per id.
 
@@ -26,9 +32,8 @@ def vectors(df: DataFrame, vec_id: Column, vector: Column) -> DataFrame:
     components are left out. Of different vectors under one id the least in
     array order counts.
     """
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = df.select(vec_id.cast("long").alias("id"), vector.cast("array<double>").alias("vector"))
-    return rows.where(F.col("id").isNotNull() & finite).groupBy("id").agg(F.min("vector").alias("vector"))
+    return rows.where(F.col("id").isNotNull() & is_finite(F.col("vector"))).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def to_bytes(**arrays: np.ndarray) -> bytes:

@@ -70,3 +70,9 @@ def test_odd_vectors(spark, find):
 @pytest.mark.parametrize("query", [queries.embedding_top_products, queries.embedding_neighbours])
 def test_odd_embeddings(spark, odd_dir, query):
     assert query(spark, odd_dir).where("score is null or query_id = vec_id").count() == 0
+
+
+def test_products_leave_out_infinite_embeddings(spark, tmp_path):
+    rows = [(20, [1.0, 2.0]), (40, [float("nan"), 1.0]), (60, [float("inf"), 1.0]), (80, [float("-inf"), 1.0]), (3, [float("inf"), 2.0]), (4, [0.5, 0.5])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert answers(queries.embedding_top_products(spark, str(tmp_path))) == {20: [(4, 64 * 32 + 128 * 32)]}
