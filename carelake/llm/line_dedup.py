@@ -115,7 +115,8 @@ def dedup_lines(docs: DataFrame, doc_id: Column, text: str = "text", edits: int
     and goes everywhere else. It goes altogether when a longer line, or an
     equally long one that sorts before it, is within ``edits`` edits; of
     lines that differ by a typo, the longest thus stays. Lines under
-    ``min_length`` characters (blank lines, bullets, numbers) always stay.
+    ``min_length`` characters go only when they are equal to another one, and
+    blank lines always stay.
 
     No document goes: one whose lines all go has an empty text. A NULL text
     stays NULL. Rows with equal id and text count as one document. NULL ids
@@ -124,9 +125,9 @@ def dedup_lines(docs: DataFrame, doc_id: Column, text: str = "text", edits: int
     lines = F.split(F.col(f"`{text}`"), SEPARATOR)
     found = docs.select(
         doc_id.alias("doc_id"), F.xxhash64(f"`{text}`").alias("text_key"), F.posexplode(lines).alias("position", "line")
-    ).where(F.length("line") >= min_length)
+    ).where(F.col("line").rlike(r"\S"))
     key, check = F.xxhash64("line"), F.xxhash64(F.lit(1), "line")
-    probes = F.array(*probe_keys(F.col("line"), edits))
+    probes = F.when(F.length("line") >= min_length, F.array(*probe_keys(F.col("line"), edits)))
     places = staged(found.select("doc_id", "text_key", "position", key.alias("key"), check.alias("check"), probes.alias("probes")), "lines")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "position")).alias("first")
     repeated = places.groupBy("key", "check").agg(F.count("*").alias("n"), first).where("n > 1").select(

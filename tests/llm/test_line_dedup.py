@@ -30,10 +30,9 @@ def brute(rows, edits, least):
             continue
         kept = []
         for line in t.split("\n"):
-            if len(line) < least or line not in seen:
+            if not line.strip() or line not in seen:
                 kept.append(line)
-            if len(line) >= least:
-                seen.add(line)
+            seen.add(line)
         out[i] = "\n".join(kept)
     return out
 
@@ -59,6 +58,12 @@ def test_equals_all_pairs(spark, edits):
     assert {r.doc_id: r.text for r in found.collect()} == brute(rows, edits, 6)
 
 
+def test_short_repeated_lines_go(spark):
+    docs = spark.createDataFrame([(1, "Share\n\nfirst"), (2, "Share\n\n \nShade\nfirst")], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.dedup_lines(docs, F.col("doc_id")).collect()}
+    assert found == {1: "Share\n\nfirst", 2: "\n \nShade"}
+
+
 def test_edit_distance(spark):
     draw = random.Random(0)
     pairs = [("", ""), ("a", ""), ("ab", "ba"), ("kitten", "sitting")]
