@@ -1,12 +1,15 @@
 """Removal of repeated and nearly repeated lines from a corpus.
 
 Equal lines are found by hash. Nearly equal ones come from a segment-partition
-edit join: of ``k + 1`` segments of a line, a line within k edits holds at
-least one unchanged, at a place that the two lengths bound. Each line is
-therefore indexed by its segments, and probes the index with the substrings of
-itself that can be a segment of a line of its length or a little less. Matches
-are verified by a banded edit distance that keeps the whole band in one
-integer.
+edit join. A line that may have k edits has k + 1 segments at fixed places. In
+a line within k edits of it, going from the left, there is a segment i that is
+unchanged after i edits, so it lies at most i characters from its place. Each
+line is therefore indexed by its segments, and probes the index with the
+substrings of itself at these places. Matches are verified by edit distance.
+
+The longer a line, the more edits it may have, and the longer its segments:
+lengths fall into bands, and a line also probes the band below if lines there
+can be near it.
 
 Only built-in column functions are used. The segments are compared by hash, and
 only lines that share one with another line are shuffled as text. Verification
@@ -15,7 +18,7 @@ is the condition of a semi join, so no pair of lines is ever a row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,100 +26,82 @@ from pyspark.sql import functions as F
 from carelake.llm.shared import packed, staged, unpacked
 
 SEPARATOR = "\n"
-#: 64-bit words in the bitmap that is broadcast to leave out keys without a match.
+#: Edits that lines may be apart, from a least length on: a typo in short lines, a changed word in longer ones.
+EDITS = ((20, 1), (40, 4), (80, 8))
+#: 64-bit words in the bitmaps that are broadcast to leave out keys without a match.
 BITMAP_WORDS = 1 << 18
+SEGMENT_BITMAP_WORDS = 1 << 20
 
 
-def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 0) and size of segment i of a line; the last segments take the rest."""
-    size = F.floor(length / (edits + 1)).cast("int")
-    longer = length - size * (edits + 1)
-    extra = i - (edits + 1 - longer)  # longer segments before this one
-    return size * i + F.greatest(extra, F.lit(0)), size + F.when(extra >= 0, 1).otherwise(0)
+class Band(NamedTuple):
+    """Lines of ``least`` to under ``end`` characters, with the edits that they may have and the size of their segments."""
 
+    least: int
+    end: int
+    edits: int
+    size: int
 
-def _key(line: Column, length: Column, i: int, start: Column, size: Column) -> Column:
-    return F.xxhash64(F.lit(i), length, F.substring(line, start + 1, size))
 
+def bands(edits: tuple[tuple[int, int], ...]) -> list[Band]:
+    """The bands of (least length, edits) pairs; lengths at most double within one, up to some thousand characters."""
+    out = []
+    for (least, k), end in zip(edits, [*[n for n, _ in edits[1:]], 1 << 31]):
+        while least < end:
+            upper = min(end, 2 * max(least, 1)) if least < 5000 else end
+            out.append(Band(least, upper, k, least // (k + 1)))
+            least = upper
+    return out
 
-def _shifts(i: int, shorter: int, edits: int) -> Iterator[int]:
-    """How far segment i of a line can lie to the right in one that is longer by ``shorter``."""
-    yield from range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1)
 
+def _keys(line: Column, number: int, band: Band, shifted: bool) -> Column:
+    """The keys of a line's segments at their places, or of the substrings beside these places."""
+    places = [
+        F.struct(F.lit(i).alias("i"), F.lit(i * band.size + shift + 1).alias("start"))
+        for i in range(band.edits + 1)
+        for shift in range(-min(i, band.edits - i), i + 1)
+        if (shift != 0) == shifted
+    ]
+    if not places:
+        return F.array().cast("array<bigint>")
+    return F.transform(F.array(*places), lambda p: F.xxhash64(F.lit(number), p["i"], F.substring(line, p["start"], F.lit(band.size))))
 
-def _probes(edits: int) -> list[tuple[int, int, int]]:
-    """(characters that the other line is shorter by, segment, shift) of every substring to look up."""
-    return [(shorter, i, shift) for shorter in range(edits + 1) for i in range(edits + 1) for shift in _shifts(i, shorter, edits)]
 
+def _by_band(keys: list[tuple[Column, Column]]) -> Column:
+    none = F.array().cast("array<bigint>")
+    return F.concat(*[F.when(condition, value).otherwise(none) for condition, value in keys])
 
-def probe_keys(line: Column, edits: int) -> list[Column]:
-    """The keys of every substring that can be a segment of a line of equal or lesser length."""
-    keys = []
-    for shorter, i, shift in _probes(edits):
-        length = F.length(line) - shorter
-        start, size = _segment(length, i, edits)
-        keys.append(_key(line, length, i, start + shift, size))
-    return keys
 
+def segments(line: Column, found: list[Band]) -> Column:
+    """The keys under which others find a line."""
+    n = F.length(line)
+    return _by_band([((n >= b.least) & (n < b.end), _keys(line, i, b, False)) for i, b in enumerate(found)])
 
-def index_places(edits: int) -> list[int]:
-    """Which of the ``probe_keys`` are the line's own segments, under which others find it."""
-    return [n for n, (shorter, _, shift) in enumerate(_probes(edits)) if shorter == shift == 0]
 
+def probes(line: Column, found: list[Band]) -> Column:
+    """The keys, besides its ``segments``, under which a line finds others of equal or lesser length."""
+    n = F.length(line)
+    beside = [((n >= b.least) & (n < b.end + b.edits), _keys(line, i, b, True)) for i, b in enumerate(found)]
+    below = [((n >= b.end) & (n < b.end + b.edits), _keys(line, i, b, False)) for i, b in enumerate(found)]
+    return _by_band(beside + below)
 
-def characters(line: Column) -> Column:
-    """The characters of a line as an array."""
-    return F.filter(F.split(line, ""), lambda c: c != "")
 
+def within_edits(a: Column, b: Column, edits: int | Column) -> Column:
+    """Whether two lines are at most ``edits`` single-character edits apart."""
+    return F.call_function("levenshtein", a, b, edits if isinstance(edits, Column) else F.lit(edits)) >= 0
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether two lines, as ``characters``, are at most ``edits`` single-character edits apart.
 
-    Bit d of ``reached[e]`` says that the characters of ``a`` read so far
-    match, with at most e edits, those of ``b`` up to d - edits places further on. A
-    character of ``a`` updates all these diagonals at once.
-    """
-    band = (1 << (2 * edits + 1)) - 1
-
-    def closed(reached: list[Column]) -> list[Column]:  # skip characters of b
-        out = reached[:1]
-        for e in range(1, edits + 1):
-            fewer = out[e - 1].bitwiseOR(F.shiftleft(out[e - 1], 1))
-            out.append(reached[e].bitwiseOR(fewer).bitwiseAND(F.lit(band)))
-        return out
-
-    def state(i: Column, reached: list[Column]) -> Column:
-        return F.struct(i.alias("i"), *[r.alias(f"r{e}") for e, r in enumerate(closed(reached))])
-
-    def step(before: Column, character: Column) -> Column:
-        i, reached = before["i"], [before[f"r{e}"] for e in range(edits + 1)]
-        equal = F.lit(0)
-        for d in range(2 * edits + 1):
-            same = F.coalesce(F.get(b, i + (d - edits)) == character, F.lit(False))
-            equal = equal + F.when(same, 1 << d).otherwise(0)
-        out = []
-        for e in range(edits + 1):
-            r = reached[e].bitwiseAND(equal)
-            if e:  # replace the character, or skip it
-                r = r.bitwiseOR(reached[e - 1]).bitwiseOR(F.shiftright(reached[e - 1], 1))
-            out.append(r)
-        return state(i + 1, out)
-
-    start = state(F.lit(0), [F.lit(1 << edits)] + [F.lit(0)] * edits)
-    place = F.size(b) - F.size(a) + edits
-    last = F.aggregate(a, start, step, lambda s: s[f"r{edits}"])
-    return place.between(0, 2 * edits) & (F.call_function("shiftright", last, place).bitwiseAND(F.lit(1)) == 1)
-
-
-def dedup_lines(docs: DataFrame, doc_id: Column, text: str = "text", edits: int = 1, min_length: int = 20) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, doc_id: Column, text: str = "text", edits: int | tuple[tuple[int, int], ...] = EDITS, min_length: int = 20
+) -> DataFrame:
     """The documents without lines that the corpus holds elsewhere.
 
     A line stays at its first place, by least ``doc_id`` and then position,
     and goes everywhere else. It goes altogether when a longer line, or an
     equally long one that sorts before it, is within ``edits`` edits; of
-    lines that differ by a typo, the longest thus stays. Lines under
-    ``min_length`` characters go only when they are equal to another one, and
-    blank lines always stay.
+    lines that differ by a typo or a word, the longest thus stays. ``edits``
+    is a number for all lines of at least ``min_length`` characters, or pairs
+    of a least length and the edits from there on. Shorter lines go only when
+    they are equal to another one, and blank lines always stay.
 
     No document goes: one whose lines all go has an empty text. A NULL text
     stays NULL. Rows with equal id and text count as one document. NULL ids
@@ -127,14 +112,13 @@ def dedup_lines(docs: DataFrame, doc_id: Column, text: str = "text", edits: int
         doc_id.alias("doc_id"), F.xxhash64(f"`{text}`").alias("text_key"), F.posexplode(lines).alias("position", "line")
     ).where(F.col("line").rlike(r"\S"))
     key, check = F.xxhash64("line"), F.xxhash64(F.lit(1), "line")
-    probes = F.when(F.length("line") >= min_length, F.array(*probe_keys(F.col("line"), edits)))
-    places = staged(found.select("doc_id", "text_key", "position", key.alias("key"), check.alias("check"), probes.alias("probes")), "lines")
+    places = staged(found.select("doc_id", "text_key", "position", key.alias("key"), check.alias("check")), "lines")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "position")).alias("first")
     repeated = places.groupBy("key", "check").agg(F.count("*").alias("n"), first).where("n > 1").select(
         "key", "check", F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_text"), F.col("first.position").alias("first_position")
     )
     nowhere = F.lit(None)
-    near = _nearly_repeated(found.select(key.alias("key"), "line"), places, edits).select(
+    near = _nearly_repeated(found.select(key.alias("key"), "line"), bands(((min_length, edits),) if isinstance(edits, int) else edits)).select(
         "key", check.alias("check"), nowhere.alias("first_id"), nowhere.alias("first_text"), nowhere.alias("first_position")
     )
     is_first = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_text")) & (F.col("position") == F.col("first_position"))
@@ -153,41 +137,46 @@ def dedup_lines(docs: DataFrame, doc_id: Column, text: str = "text", edits: int
     return unpacked(joined, docs.columns, **{text: F.when(F.col("gone").isNull(), whole).otherwise(shorter)})
 
 
-def _nearly_repeated(lines: DataFrame, places: DataFrame, edits: int) -> DataFrame:
-    """The lines (key, line) that a longer or earlier line is within ``edits`` edits of.
-
-    ``places`` holds the lines' keys and ``probe_keys``.
-    """
-    probes = places.select("key", F.posexplode("probes").alias("place", "segment")).select("key", "segment", F.col("place").isin(index_places(edits)).alias("own"))
-    by_segment = probes.groupBy("segment").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.max("own").alias("own"))
+def _nearly_repeated(lines: DataFrame, found: list[Band]) -> DataFrame:
+    """The lines (key, line) that a longer or earlier line is near to."""
+    lines = lines.where(F.length("line") >= found[0].least)
+    own = staged(lines.select("key", F.explode(segments(F.col("line"), found)).alias("segment")), "segments")
+    others = lines.select("key", F.explode(probes(F.col("line"), found)).alias("segment"))
+    others = staged(_likely(others, "segment", own, SEGMENT_BITMAP_WORDS), "probes")
+    asked = own.withColumn("own", F.lit(True)).union(others.withColumn("own", F.lit(False)))
+    by_segment = asked.groupBy("segment").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.max("own").alias("own"))
     shared = staged(by_segment.where("own and low != high").select("segment"), "shared-segments")
-    candidates = _matching(probes, "segment", shared).groupBy("key", "segment").agg(F.max("own").alias("own"))
+    candidates = _matching(asked, "segment", shared).groupBy("key", "segment").agg(F.max("own").alias("own"))
     candidates = staged(candidates, "candidate-lines")
     texts = _matching(lines, "key", candidates.select("key")).groupBy("key").agg(F.first("line").alias("line"))
-    # The characters are a column of their own, so that no comparison splits a line again.
-    found = candidates.join(texts, "key").withColumn("characters", characters(F.col("line")))
-    shorter = found.where("own").drop("own")
-    longer = found.select(F.col("segment").alias("probe"), F.col("line").alias("longer"), F.col("characters").alias("longer_characters"))
-    n, m = F.size("characters"), F.size("longer_characters")
+    both = candidates.join(texts, "key").withColumn("size", F.length("line"))
+    shorter = both.where("own").drop("own")
+    longer = both.select(F.col("segment").alias("probe"), F.col("line").alias("longer"), F.col("size").alias("longer_size"))
+    n, m = F.col("size"), F.col("longer_size")
+    edits = F.coalesce(*[F.when(n >= band.least, band.edits) for band in reversed(found)])
     ahead = (m > n) | ((m == n) & (F.col("longer") < F.col("line")))
-    near = ahead & within_edits(F.col("characters"), F.col("longer_characters"), edits)
+    near = ahead & (m - n <= edits) & within_edits(F.col("line"), F.col("longer"), edits)
     return shorter.join(longer, (F.col("segment") == F.col("probe")) & near, "left_semi").select("key", "line").distinct()
 
 
 def _matching(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """The rows whose key, a hash, is among the ``wanted`` ones.
+    """The rows whose key, a hash, is among the ``wanted`` ones; most others are left out before the shuffle."""
+    # An inner join: Spark would move a semi join below the bitmap, and so shuffle all rows.
+    return _likely(rows, key, wanted, BITMAP_WORDS).join(wanted.select(key).distinct(), key).select(*rows.columns)
+
+
+def _likely(rows: DataFrame, key: str, wanted: DataFrame, words: int) -> DataFrame:
+    """The rows whose key is among the ``wanted`` ones, and some others, by a bitmap of the wanted keys.
 
-    Most others are left out before the shuffle, by a bitmap of the wanted
-    keys. It has at most ``BITMAP_WORDS`` words, so it can be broadcast however
-    many keys there are.
+    It has at most ``words`` words, so it can be broadcast however many keys
+    there are.
     """
 
     def word(hashed: str) -> Column:
-        return F.pmod(hashed, F.lit(BITMAP_WORDS)).cast("int")
+        return F.pmod(hashed, F.lit(words)).cast("int")
 
     def bit(hashed: str) -> Column:
         return F.call_function("shiftright", F.col(hashed), F.lit(32)).bitwiseAND(F.lit(63)).cast("int")
 
     bits = wanted.groupBy(word(key).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(key))).alias("bits"))
-    likely = rows.join(F.broadcast(bits), (word(key) == F.col("word")) & (F.getbit("bits", bit(key)) == 1)).select(*rows.columns)
-    return likely.join(wanted.distinct(), key, "left_semi")
+    return rows.join(F.broadcast(bits), (word(key) == F.col("word")) & (F.getbit("bits", bit(key)) == 1)).select(*rows.columns)

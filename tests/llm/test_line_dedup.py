@@ -18,10 +18,11 @@ def distance(a, b):
 
 
 def brute(rows, edits, least):
+    """``edits`` is a function of a line's length."""
     lines = {line for _, t in rows for line in (t or "").split("\n") if len(line) >= least}
     near = {
         a for a in lines
-        if any((len(b), b) != (len(a), a) and (len(b) > len(a) or (len(b) == len(a) and b < a)) and distance(a, b) <= edits for b in lines)
+        if any(abs(len(a) - len(b)) <= edits(len(a)) and (len(b) > len(a) or (len(b) == len(a) and b < a)) and distance(a, b) <= edits(len(a)) for b in lines)
     }
     seen, out = set(near), {}
     for i, t in rows:
@@ -55,7 +56,22 @@ def test_equals_all_pairs(spark, edits):
     docs = spark.createDataFrame([(t, i, "mine", 1) for i, t in rows], "text string, doc_id long, line string, key int")
     found = line_dedup.dedup_lines(docs, F.col("doc_id"), edits=edits, min_length=6)
     assert found.columns == docs.columns
-    assert {r.doc_id: r.text for r in found.collect()} == brute(rows, edits, 6)
+    assert {r.doc_id: r.text for r in found.collect()} == brute(rows, lambda n: edits, 6)
+
+
+def test_longer_lines_may_differ_by_a_word(spark):
+    draw = random.Random(7)
+    words = ["".join(draw.choices("abcdeé", k=draw.randrange(1, 9))) for _ in range(40)]
+    lines = [draw.choices(words, k=draw.choice([4, 8, 9, 16, 17, 34])) for _ in range(25)]
+    lines += [["a", "line", "with", "one", "changed", word, "in", "its", "middle", "part"] for word in ("word", "name")]
+    for line in lines[:25] * 2:
+        at = draw.randrange(len(line))
+        lines.append([*line[:at], *draw.choices(words, k=draw.randrange(3)), *line[at + 1 :]])
+    rows = [(i, " ".join(line)) for i, line in enumerate(lines)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.dedup_lines(docs, F.col("doc_id")).collect()}
+    assert found == brute(rows, lambda n: 8 if n >= 80 else 4 if n >= 40 else 1, 20)
+    assert sorted([found[25], found[26]]) == ["", rows[26][1]]
 
 
 def test_short_repeated_lines_go(spark):
@@ -74,9 +90,8 @@ def test_edit_distance(spark):
             b = typo(draw, b) if b else b
         pairs.append((a, b))
     df = spark.createDataFrame(pairs, "a string, b string")
-    left, right = line_dedup.characters(F.col("a")), line_dedup.characters(F.col("b"))
     for edits in (1, 2, 3):
-        rows = df.select("a", "b", line_dedup.within_edits(left, right, edits).alias("near")).collect()
+        rows = df.select("a", "b", line_dedup.within_edits(F.col("a"), F.col("b"), edits).alias("near")).collect()
         assert [r.near for r in rows] == [distance(r.a, r.b) <= edits for r in rows]
 
 
