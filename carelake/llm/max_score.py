@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 
 from carelake.llm.vectors import same_width, search
 
-_QUERIES_AT_ONCE = 128
+#: Strongest terms of a query, by which the rows for a first k-th best score are chosen.
 _SEED_TERMS = 8
 _EXACT = 2.0**53
 
 
 def build(ids: np.ndarray, vectors: np.ndarray) -> dict[str, np.ndarray]:
-    return {"ids": ids, "vectors": vectors}
+    return {"ids": ids, "vectors": np.asfortranarray(vectors)}  # term by term
 
 
 def probe(index: dict[str, np.ndarray], query_ids: np.ndarray, queries: np.ndarray, k: int):
@@ -33,38 +33,30 @@ def probe(index: dict[str, np.ndarray], query_ids: np.ndarray, queries: np.ndarr
         if largest >= _EXACT:  # sums of doubles would be rounded
             rows, queries = rows.astype(np.int64), queries.astype(np.int64)
     low, high = rows.min(axis=0), rows.max(axis=0)
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        part, own = queries[start : start + _QUERIES_AT_ONCE], query_ids[start : start + _QUERIES_AT_ONCE]
-        out += _probe_some(rows, index["ids"], low, high, part, own, k)
+    out = [_probe_one(rows.T, index["ids"], low, high, query, own, k) for query, own in zip(queries, query_ids)]
     return tuple(map(np.concatenate, zip(*out)))
 
 
-def _probe_some(rows, ids, low, high, queries, own, k):
-    bounds = np.maximum(queries * low, queries * high)
-    order = np.argsort(-bounds, axis=1, kind="stable")
-    place = np.argsort(order, axis=1)  # of each term among the query's terms
-    # A first k-th best score: the exact scores of rows that lead on a few strong terms.
-    lead = np.where(place < _SEED_TERMS, queries, 0) @ rows.T
-    lead[own[:, None] == ids] = np.iinfo(np.int64).min // 2
-    seeds = min(len(ids), 4 * k)
-    best = np.argpartition(-lead, seeds - 1, axis=1)[:, :seeds]
-    exact = np.einsum("qsd,qd->qs", rows[best], queries)
-    exact[own[:, None] == ids[best]] = np.iinfo(np.int64).min // 2
-    least = -np.partition(-exact, k - 1, axis=1)[:, k - 1] if seeds >= k else np.full(len(queries), -np.inf)
-    # rest[q, i]: the most that the terms from place i on can add.
-    ordered = np.take_along_axis(bounds, order, axis=1)
-    rest = np.concatenate([np.cumsum(ordered[:, ::-1], axis=1)[:, ::-1], np.zeros((len(queries), 1))], axis=1)
-    essential = (rest >= least[:, None]).sum(axis=1)
-    is_essential = place < essential[:, None]
-    scores = np.where(is_essential, queries, 0) @ rows.T
-    left = np.where(is_essential, 0, bounds).sum(axis=1)
-    out = []
-    for q, query in enumerate(queries):
-        competing = np.flatnonzero((scores[q] + left[q] >= least[q]) & (ids != own[q]))
-        score = scores[q, competing] + rows[competing] @ np.where(is_essential[q], 0, query)
-        top = competing[np.lexsort((ids[competing], -score))[:k]]
-        out.append((np.full(len(top), own[q]), ids[top], -np.sort(-score)[:k].astype(np.int64)))
-    return out
+def _probe_one(postings, ids, low, high, query, own, k):
+    bounds = np.maximum(query * low, query * high)
+    order = np.argsort(-bounds, kind="stable")
+    others = np.flatnonzero(ids != own)
+    strong = order[:_SEED_TERMS]
+    scores = query[strong] @ postings[strong]
+    least = -np.inf
+    if len(others) >= k:  # the k-th best exact score of rows that lead on the strong terms
+        seeds = min(len(others), 4 * k)
+        best = others[np.argpartition(-scores[others], seeds - 1)[:seeds]]
+        least = np.partition(query @ postings[:, best], seeds - k)[seeds - k]
+    # rest[i]: the most that the terms from place i on can add.
+    rest = np.cumsum(bounds[order][::-1])[::-1]
+    essential = max(_SEED_TERMS, int((rest >= least).sum()))
+    more, left = order[_SEED_TERMS:essential], order[essential:]
+    scores = scores + query[more] @ postings[more]
+    competing = others[scores[others] + bounds[left].sum() >= least]
+    score = scores[competing] + query[left] @ postings[left[:, None], competing]
+    top = np.lexsort((ids[competing], -score))[:k]
+    return np.full(len(top), own), ids[competing[top]], score[top].astype(np.int64)
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int = 4096, block_rows: int = 4096) -> DataFrame:

@@ -38,6 +38,26 @@ def test_products_equal_brute_force(spark, spread):
     assert answers(max_score.top_products(t, t, k=7, shard_rows=90, block_rows=150)) == products(rows, 7)
 
 
+def test_weak_terms_are_not_traversed():
+    class Postings:
+        def __init__(self, rows):
+            self.columns, self.traversed = rows.T, set()
+
+        def __getitem__(self, at):
+            if not isinstance(at, tuple):
+                self.traversed |= set(at.tolist())
+            return self.columns[at]
+
+    draw = np.random.default_rng(3)
+    rows = draw.integers(-2, 3, (500, 40)).astype(float)
+    rows[:, :4] *= 1000
+    postings, ids = Postings(rows), np.arange(500)
+    _, found, scores = max_score._probe_one(postings, ids, rows.min(axis=0), rows.max(axis=0), rows[0], 0, 1)
+    best = max(range(1, 500), key=lambda i: (rows[i] @ rows[0], -i))
+    assert (found.tolist(), scores.tolist()) == ([best], [rows[best] @ rows[0]])
+    assert len(postings.traversed) < 40
+
+
 def test_neighbours_reach_recall(spark):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(10, 32))
