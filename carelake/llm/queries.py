@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import byte_bpe, language_model, line_dedup, max_score, mixing, near_duplicates, nearest, quality, token_counts, url_filter, vectors
+from carelake.llm import byte_bpe, language_model, line_dedup, max_score, mixing, near_duplicates, nearest, quality, token_counts, url_filter, vector_codes, vectors
+from carelake.llm.fragment_bpe import FragmentColumns
 from carelake.llm.shared import staged
 
 
@@ -69,6 +70,18 @@ def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fragment_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``document_token_ids`` for a vocabulary with merges, where the strings of special tokens count as these tokens."""
+    bpe = FragmentColumns(spark, _tokenizer("byte_bpe_50k.json"))
+    encoded = _table(spark, data_dir, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
 def _vectors(spark: SparkSession, data_dir: str, vector: Column) -> DataFrame:
     return vectors.vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id"), vector)
 
@@ -89,6 +102,12 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.nearest_neighbours(rows, rows.where(F.col("id") % 100 == 0), k=10)
 
 
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16-byte code of every embedding and what it loses, alone and summed over its label."""
+    coded = vector_codes.vector_codes(_table(spark, data_dir, "embeddings"), F.col("vec_id"), F.col("embedding"), F.col("label"))
+    return coded.select("row.vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
 #: Score from which a document counts as good.
 GOOD = 0.7
 #: Most passes over the documents of a small source.
