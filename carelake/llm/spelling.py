@@ -127,7 +127,7 @@ def code_points(words: list[str], sizes: np.ndarray) -> np.ndarray:
     width = max(int(sizes.max(initial=0)), 1)
     cells = np.array(words, dtype=f"U{width}").view(np.uint32).reshape(len(words), width) + np.uint32(1)
     cells[np.arange(width) >= sizes[:, None]] = 0
-    return cells
+    return cells.astype(np.uint16) if cells.max(initial=0) < 1 << 16 else cells
 
 
 def _first_difference(a: np.ndarray, b: np.ndarray) -> np.ndarray:
