@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _KEYS_PER_BUCKET = 2
-_MERGED_KEPT = 600_000
+_MERGED_KEPT = 200_000
+_BYTES_AT_ONCE = 1 << 20
 _MAX_TOKENS = 2_000_000
 _MASK = (1 << 64) - 1
 _STEP, _SPREAD = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
@@ -171,27 +173,53 @@ class Vocabulary:
         return self._tokens_by_id
 
 
+def batches(texts: pa.Array, size: int) -> Iterator[list[str]]:
+    """The texts in lists of about ``size`` characters; NULL reads as empty."""
+    held, length = [], 0
+    for text in texts:
+        held.append(text.as_py() or "")
+        length += len(held[-1])
+        if length >= size:
+            yield held
+            held, length = [], 0
+    if held:
+        yield held
+
+
 class ByteBpe:
     """Spark columns that encode and decode with one broadcast vocabulary."""
 
-    def __init__(self, spark: SparkSession, vocabulary: Vocabulary, texts_at_once: int = 1000):
+    def __init__(self, spark: SparkSession, vocabulary: Vocabulary, bytes_at_once: int = _BYTES_AT_ONCE):
         self.shared = spark.sparkContext.broadcast(vocabulary)
-        self.texts_at_once = texts_at_once
+        self.bytes_at_once = bytes_at_once
 
     def encode(self, text: Column) -> Column:
         """The packed ids of a text; NULL and empty texts have none (empty binary)."""
-        shared, at_once = self.shared, self.texts_at_once
+        shared, at_once = self.shared, self.bytes_at_once
 
         @F.arrow_udf("binary")
         def encode_texts(texts: pa.Array) -> pa.Array:
-            out: list[bytes] = []
-            for start in range(0, len(texts), at_once):
-                out += shared.value.encode([t or "" for t in texts.slice(start, at_once).to_pylist()])
-            return pa.array(out, pa.binary())
+            return pa.array([ids for batch in batches(texts, at_once) for ids in shared.value.encode(batch)], pa.binary())
 
         # Ids are often used more than once in a query. Marked like this, Spark encodes each text once.
         return encode_texts.asNondeterministic()(text)
 
+    def round_trip(self, text: Column) -> Column:
+        """The packed ids of a text and the bytes that they decode to, as a struct (ids, decoded).
+
+        Both come from one pass, which keeps one copy of the vocabulary in
+        memory instead of two.
+        """
+        shared, at_once = self.shared, self.bytes_at_once
+
+        @F.arrow_udf("ids binary, decoded binary")
+        def both(texts: pa.Array) -> pa.Array:
+            ids = [ids for batch in batches(texts, at_once) for ids in shared.value.encode(batch)]
+            decoded = pa.array(map(shared.value.decode, ids), pa.binary())
+            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "decoded"])
+
+        return both.asNondeterministic()(text)
+
     def decode(self, ids: Column) -> Column:
         """The bytes of packed ids; NULL for NULL. An unknown id is an error."""
         shared = self.shared

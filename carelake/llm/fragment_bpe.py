@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.llm.byte_bpe import batches
+
 _BATCH_CHARS = 1 << 20
 #: Most bytes of fragments in either half of those kept, and what an entry takes besides its texts.
 _KNOWN_BYTES, _ENTRY_BYTES = 16 << 20, 180
@@ -246,14 +248,27 @@ class FragmentColumns:
 
         @F.arrow_udf("binary")
         def encode_texts(texts: pa.Array) -> pa.Array:
-            out: list[bytes] = []
-            for start in range(0, len(texts), 256):
-                out += shared.value.encode([t or "" for t in texts.slice(start, 256).to_pylist()])
-            return pa.array(out, pa.binary())
+            return pa.array([ids for batch in batches(texts, _BATCH_CHARS) for ids in shared.value.encode(batch)], pa.binary())
 
         # Marked like this, Spark encodes each text once even if a query uses the ids several times.
         return encode_texts.asNondeterministic()(text)
 
+    def round_trip(self, text: Column) -> Column:
+        """The packed ids of a text and the text that they decode to, as a struct (ids, decoded).
+
+        Both come from one pass, which keeps one copy of the vocabulary in
+        memory instead of two.
+        """
+        shared = self.shared
+
+        @F.arrow_udf("ids binary, decoded string")
+        def both(texts: pa.Array) -> pa.Array:
+            ids = [ids for batch in batches(texts, _BATCH_CHARS) for ids in shared.value.encode(batch)]
+            decoded = pa.array(map(shared.value.decode, ids), pa.string())
+            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "decoded"])
+
+        return both.asNondeterministic()(text)
+
     def decode(self, ids: Column) -> Column:
         """The text of packed ids; NULL for NULL. An unknown id is an error."""
         shared = self.shared

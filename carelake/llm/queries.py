@@ -61,24 +61,21 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, and digests of its ids and of the text decoded from them."""
     bpe = byte_bpe.ByteBpe(spark, byte_bpe.Vocabulary.from_file(_tokenizer("byte_bpe_multi_50k.tiktoken")))
-    encoded = _table(spark, data_dir, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        bpe.size(F.col("ids")).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"),
-    )
+    return _digests(_table(spark, data_dir, "documents").select("doc_id", bpe.round_trip(F.col("text")).alias("both")))
 
 
 def document_fragment_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """``document_token_ids`` for a vocabulary with merges, where the strings of special tokens count as these tokens."""
     bpe = FragmentColumns(spark, _tokenizer("byte_bpe_50k.json"))
-    encoded = _table(spark, data_dir, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
+    return _digests(_table(spark, data_dir, "documents").select("doc_id", bpe.round_trip(F.col("text")).alias("both")))
+
+
+def _digests(encoded: DataFrame) -> DataFrame:
     return encoded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"),
+        byte_bpe.ByteBpe.size(F.col("both.ids")).alias("n_tokens"),
+        F.sha2("both.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("both.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

@@ -43,7 +43,7 @@ def test_cut_texts_rejoin():
 
 def test_ids_equal_the_library_and_decode(spark, texts, vocabulary):
     library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
-    bpe = byte_bpe.ByteBpe(spark, vocabulary, texts_at_once=4)
+    bpe = byte_bpe.ByteBpe(spark, vocabulary, bytes_at_once=40)
     encoded = texts.select("id", bpe.encode(F.col("text")).alias("ids"))
     rows = encoded.select("id", "ids", bpe.size(F.col("ids")).alias("n"), bpe.decode(F.col("ids")).alias("back")).collect()
     assert len(rows) == len(TEXTS)
