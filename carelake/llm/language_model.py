@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from carelake.llm.shared import shuffle_partitions, staged
 from carelake.llm.words import slices, word_hashes
 
+#: Bytes of text that are counted or scored at once.
+_SLICE_BYTES = 1 << 20
 #: Most bytes of the whole filter, and hash functions for each entry.
 FILTER_BYTES = 64 << 20
 HASHES = 5
@@ -155,7 +157,7 @@ def _counted(batches: Iterator[pa.RecordBatch], blocks: int, most: int = 3_000_0
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["block", "pair", "keys", "counts"])
 
     for batch in batches:
-        for part in slices(batch["text"].to_pylist()):
+        for part in slices(batch["text"].to_pylist(), _SLICE_BYTES):
             found, _ = tokens(part)
             for kind, keys in enumerate((found, pairs(found))):
                 held[kind].append(_merged(keys, np.ones(len(keys), dtype=np.int64)))
@@ -266,7 +268,7 @@ class LanguageModel:
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 start = 0
-                for part in slices(batch["text"].to_pylist()):
+                for part in slices(batch["text"].to_pylist(), _SLICE_BYTES):
                     rows = batch.slice(start, len(part))
                     start += len(part)
                     columns = _scores(part, *shared.value, unit, least)
