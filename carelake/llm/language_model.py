@@ -25,7 +25,7 @@ from carelake.llm.shared import shuffle_partitions, staged
 from carelake.llm.words import slices, word_hashes
 
 #: Bytes of text that are counted or scored at once.
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 2 << 20
 #: Most bytes of the whole filter, and hash functions for each entry.
 FILTER_BYTES = 64 << 20
 HASHES = 5
