@@ -21,7 +21,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.shared import ascii_lower
-from carelake.sources.store import shared_work_dir, write_bytes
+from carelake.sources.files import write_bytes
+from carelake.sources.store import shared_work_dir
 
 _MAX_FILE_BYTES = 1 << 30
 
