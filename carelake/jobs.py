@@ -9,12 +9,18 @@ earlier layer to read.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake import feeds
 from carelake.context import DEFAULT_CONTEXT, RunContext
+from carelake.operators.quality import load_rules
+from carelake.plans import audits
 from carelake.plans.warehouse import DailyRun, counts_frame, validate
-from carelake.sources.feed_tables import read_feed, read_rules
+from carelake.sources.csv_feeds import read_csv_feed
+from carelake.sources.feed_tables import delivered_between, read_feed, read_rules
 from carelake.sources.store import TableStore, new_warehouse_root
 
 
@@ -25,6 +31,22 @@ def new_run(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEX
     return DailyRun(store, landed, read_rules(spark, data_dir), ctx)
 
 
+def morning(day: dt.date, hour: int = 6) -> RunContext:
+    """The run of a day, stamped ``hour`` o'clock UTC."""
+    return RunContext(day, dt.datetime(day.year, day.month, day.day, hour, tzinfo=dt.timezone.utc))
+
+
+def successive_runs(
+    store: TableStore, data_dir: str, contexts: Iterable[RunContext], taking_part: Sequence[feeds.Feed] = feeds.FEEDS
+) -> Iterator[DailyRun]:
+    """Runs into one warehouse, each over the rows delivered since the run before it."""
+    since = None
+    for ctx in contexts:
+        landed = {f.name: delivered_between(read_feed(store.spark, data_dir, f), since, ctx.run_ts) for f in taking_part}
+        yield DailyRun(store, landed, read_rules(store.spark, data_dir), ctx)
+        since = ctx.run_ts
+
+
 def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run(spark, data_dir)
     return counts_frame(spark, run.ingest(), "raw_table string, source_feed string, rows_appended long")
@@ -68,3 +90,65 @@ def run_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run(spark, data_dir)
     run.run()
     return validate(run.store)
+
+
+#: Days of the runs that the audits over several runs look back on.
+AUDITED_DAYS = (dt.date(2025, 1, 7), dt.date(2025, 7, 7), dt.date(2026, 1, 7))
+
+MART_STATES = "mart_states"
+
+
+def audit_stored_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the stored marts after each of three runs, of which the last stops
+    after the patient master and so leaves the other marts stale."""
+    store = TableStore(spark, new_warehouse_root(spark, "warehouse"))
+    for run in successive_runs(store, data_dir, map(morning, AUDITED_DAYS)):
+        run.ingest()
+        run.bronze()
+        run.silver()
+        run.gold(feeds.GOLD_MARTS if run.ctx.as_of < AUDITED_DAYS[-1] else ("patient_master",))
+        store.append(audits.mart_state(run.stored.gold_marts(), run.ctx), MART_STATES)
+    return audits.audit_stored_marts(store.read_appended(MART_STATES))
+
+
+def audit_rejection_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejections per rule and run, in a log to which three runs and a repeat of the last one append."""
+    store = TableStore(spark, new_warehouse_root(spark, "warehouse"))
+    rules = read_rules(spark, data_dir)
+    ruled = {r.table_name for r in load_rules(rules)}
+    taking_part = [f for f in feeds.FEEDS if f.silver_table in ruled]
+    for run in successive_runs(store, data_dir, map(morning, AUDITED_DAYS), taking_part):
+        run.ingest()
+        run.bronze()
+        run.silver()
+        last = run
+    DailyRun(store, last.landed, rules, morning(AUDITED_DAYS[-1], hour=12)).silver()
+    return audits.audit_rejection_history(store.read_appended(feeds.REJECTION_LOG))
+
+
+def gold_rollback(spark: SparkSession, data_dir: str, versions_kept: int = 3) -> DataFrame:
+    """Take back the last of three runs: its marts return to their version before
+    it. Then retire all but the newest versions, and list what is left."""
+    store = TableStore(spark, new_warehouse_root(spark, "warehouse"))
+    for run in successive_runs(store, data_dir, map(morning, AUDITED_DAYS)):
+        run.ingest()
+        run.bronze()
+        run.silver()
+        run.gold()
+    for mart in feeds.GOLD_MARTS:
+        before_last = sorted(store.versions(mart))[-2]
+        store.restore(mart, before_last)
+        store.keep_newest(mart, versions_kept)
+    return audits.mart_versions(store, feeds.GOLD_MARTS)
+
+
+def daily_run_csv(spark: SparkSession, landing: Mapping[str, str], rules: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DailyRun:
+    """The whole daily run over landed CSV files, of which later ones may have other columns.
+
+    ``landing`` has each feed's folder by feed name. Returns the run, whose
+    ``store`` holds the tables.
+    """
+    landed = {f.name: read_csv_feed(spark, landing[f.name], f.columns) for f in feeds.FEEDS}
+    run = DailyRun(TableStore(spark, new_warehouse_root(spark, "warehouse")), landed, rules, ctx)
+    run.run()
+    return run

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.operators.numbering import number_rows
+
 ALL = "ALL"
 
 
@@ -44,12 +46,24 @@ def distinct_values(df: DataFrame, filter_name: str, column: str, *, keep_null:
 
 def number_values(values: DataFrame) -> DataFrame:
     """Add each value's 1-based ``position`` within its filter, in ascending
-    code-point order with NULL first. The window is partitioned by filter and
-    sees distinct values only."""
-    order = Window.partitionBy("filter_name").orderBy(F.col("value").asc_nulls_first())
-    return values.select("filter_name", "value", F.row_number().over(order).cast("int").alias("position"))
+    code-point order with NULL first. A filter with very many values is
+    numbered by several tasks."""
+    numbered = number_rows(values, "filter_name", [F.col("value").asc_nulls_first()], "position")
+    return numbered.select("filter_name", "value", F.col("position").cast("int").alias("position"))
 
 
 def filter_values(df: DataFrame, filter_name: str, column: str, *, keep_null: bool = True) -> DataFrame:
     """Selectable values of one column with their positions."""
     return number_values(distinct_values(df, filter_name, column, keep_null=keep_null))
+
+
+def having_any(df: DataFrame, key: str, facts: DataFrame, column: str, values: Iterable[str] | None = None) -> DataFrame:
+    """Keep rows with at least one row of ``facts`` under the same ``key`` whose
+    ``column`` is one of ``values``; ``None`` keeps everything.
+
+    The chosen facts are reduced to distinct keys before the semi join, so a
+    key with very many facts moves one row per task.
+    """
+    if values is None:
+        return df
+    return df.join(multi_select(facts, column, values).select(key).distinct(), key, "left_semi")

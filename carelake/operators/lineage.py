@@ -37,14 +37,16 @@ def add_lineage(
     source_columns: Sequence[str],
     ingestion_ts: Column,
     source_file: Column,
+    hashed_columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Project the source columns and append the four lineage columns:
     ``ingestion_timestamp``, ``source_file_name``, ``load_date`` (UTC date of
-    the ingestion instant as ``yyyy-MM-dd``) and ``record_hash``."""
+    the ingestion instant as ``yyyy-MM-dd``) and ``record_hash``, over all
+    source columns or the ``hashed_columns``."""
     return df.select(
         *[F.col(c) for c in source_columns],
         ingestion_ts.alias("ingestion_timestamp"),
         source_file.alias("source_file_name"),
         utc_date_text(ingestion_ts).alias("load_date"),
-        record_hash(source_columns).alias("record_hash"),
+        record_hash(source_columns if hashed_columns is None else hashed_columns).alias("record_hash"),
     )

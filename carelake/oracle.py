@@ -247,7 +247,87 @@ RULE_LOG = f"""log AS (
 _G = WITH_GOLD
 _S = WITH_SILVER
 
+
+def _as_known(sql: str, day: str) -> str:
+    """``sql`` for the run of another day, over the rows delivered before 06:00 UTC that day."""
+    for table in FEED_COLUMNS:
+        seen = f"(SELECT * FROM {table} WHERE delivered_at < TIMESTAMPTZ '{day} 06:00:00+00')"
+        sql = sql.replace(f"FROM {table} ", f"FROM {seen} ")
+    return sql.replace(AS_OF, f"DATE '{day}'")
+
+
+_RUN_DAYS = ("2025-01-07", "2025-07-07", "2026-01-07")
+_TIMELINE = ", events AS (" + " UNION ALL ".join(
+    f"SELECT patient_id, {date} AS event_date, '{kind}' AS event_type, {key} AS event_id, {detail} AS detail FROM {table}"
+    for kind, table, date, key, detail in [
+        ("appointment", "sa", "booking_date", "appointment_id", "department"),
+        ("diagnosis", "sd", "checkup_date", "record_id", "disease_name"),
+        ("prescription", "sm", "start_date", "medication_id", "medication_name"),
+        ("lab", "sl", "booking_date", "serial_number", "lab_test_name"),
+        ("bill", "sb", "payment_date", "bill_id", "payment_status"),
+    ]) + ") "
+
+
+def _late_rows(table: str, date: str) -> str:
+    """Late rows of a feed by month, and the keys whose current row is one of them."""
+    cols, keys = FEED_COLUMNS[table]
+    hashed = "md5(concat_ws('|', " + ", ".join(f'"{c}"' for c in cols) + "))"
+    key = "to_json([" + ", ".join(f'trim("{k}")' for k in keys) + "])"
+    day = _date(f"trim({date})")
+    latest = "QUALIFY row_number() OVER (PARTITION BY key ORDER BY delivered_at DESC, hash DESC) = 1"
+    return f"""(WITH r AS (SELECT *, coalesce(CAST(delivered_at AT TIME ZONE 'UTC' AS DATE) - day >= 8, false) AS late
+          FROM (SELECT {key} AS key, {hashed} AS hash, {day} AS day, delivered_at FROM {table})),
+        now AS (SELECT * FROM r {latest}), timely AS (SELECT * FROM r WHERE NOT late {latest})
+      SELECT '{table}' AS feed, l.month, l.late_rows, coalesce(k.added, 0) AS added_keys, coalesce(k.changed, 0) AS changed_keys,
+        coalesce(k.same, 0) AS unchanged_keys
+      FROM (SELECT strftime(day, '%Y-%m') AS month, count(*) AS late_rows FROM r WHERE late GROUP BY 1) l
+      LEFT JOIN (SELECT strftime(now.day, '%Y-%m') AS month, count_if(timely.key IS NULL) AS added,
+            count_if(timely.hash <> now.hash) AS changed, count_if(timely.hash = now.hash) AS same
+          FROM now LEFT JOIN timely ON timely.key = now.key WHERE now.late GROUP BY 1) k ON k.month = l.month)"""
+
+
+_MART_COUNTS = " UNION ALL ".join(f"SELECT '{table}' AS gold_table, count(*) AS row_count FROM {cte}" for table, cte in [
+    ("patient_clinical_summary", "c"), ("patient_financial_summary", "f"), ("doctor_performance_summary", "doc"),
+    ("medication_adherence_summary", "adh"), ("patient_risk_summary", "rk")])
+
 ORACLE_SQL: dict[str, str] = {
+    # several runs, and patients over time
+    "patient_timeline": _S + _TIMELINE + """SELECT patient_id, row_number() OVER w AS event_no, event_date, event_type, event_id,
+        detail, CAST(date_diff('day', lag(event_date) OVER w, event_date) AS INTEGER) AS days_since_previous
+      FROM events WHERE patient_id IN (SELECT patient_id FROM sp)
+      WINDOW w AS (PARTITION BY patient_id ORDER BY event_date NULLS LAST, event_type, event_id NULLS LAST, detail NULLS LAST)""",
+    "risk_changes": "SELECT coalesce(p.patient_id, c.patient_id) AS patient_id, p.risk_category AS previous_category, "
+                    "c.risk_category AS current_category, p.overall_risk_score AS previous_score, "
+                    f"c.overall_risk_score AS current_score FROM ({_as_known(_G, '2025-07-07')} SELECT * FROM rk) p "
+                    f"FULL JOIN ({_as_known(_G, '2026-01-07')} SELECT * FROM rk) c ON c.patient_id = p.patient_id "
+                    "WHERE p.risk_category IS DISTINCT FROM c.risk_category",
+    "filter_cohort": _G + """SELECT patient_id, sex, risk_category, primary_disease, total_appointments, total_treatment_cost FROM rk
+      WHERE sex IN ('F', 'FEMALE') AND risk_category IN ('HIGH_RISK', 'MEDIUM_RISK')
+        AND primary_disease IN ('HYPERTENSION', 'TYPE 2 DIABETES', 'ASTHMA')
+        AND patient_id IN (SELECT patient_id FROM sa WHERE department IN ('CARDIOLOGY', 'GENERAL MEDICINE'))
+        AND patient_id IN (SELECT patient_id FROM sb WHERE payment_mode = 'UPI')""",
+    "silver_documented_mappings": _S + """SELECT 'silver_patient' AS silver_table, patient_id AS record_key,
+        trim(diease_name) AS disease_name, CAST(NULL AS INTEGER) AS rank, NULL AS doctors_id, CAST(NULL AS BOOLEAN) AS collect_report_flag FROM sp
+      UNION ALL SELECT 'silver_diagnosis', record_id, disease_name,
+        CASE WHEN regexp_full_match(rank, '[+-]?[0-9]+') THEN TRY_CAST(rank AS INTEGER) END, NULL, NULL FROM sd
+      UNION ALL SELECT 'silver_lab', serial_number, NULL, NULL, doctor_s_id, coalesce(collect_report_y_n = 'y', false) FROM sl""",
+    "bronze_late_rows": " UNION ALL ".join("SELECT * FROM " + _late_rows(*feed) for feed in [
+        ("appointment_records", "booking_date"), ("diagnosis_records", "checkup_date"), ("medications", "start_date"),
+        ("lab_reports", "Booking_date"), ("billing_records", "Payment_Date"), ("patient_history", "current_visit_date")]),
+    "audit_rejection_history": " UNION ALL ".join(
+        f"SELECT TIMESTAMP '{day} {hour}:00:00' AS run_ts, * FROM ({_as_known(_S + ', ' + RULE_LOG, day)} "
+        "SELECT rule_id, rule_name, source_table, count(*) AS rejection_count FROM log GROUP BY ALL)"
+        for day, hour in [*[(day, "06") for day in _RUN_DAYS], ("2026-01-07", "12")]),
+    "audit_stored_marts": "WITH counts AS (" + " UNION ALL ".join(
+        f"SELECT DATE '{day}' AS as_of, TIMESTAMP '{updated} 06:00:00' AS last_updated, * FROM ({_as_known(_G, updated)} {marts})"
+        # The last run stops after the patient master, so the other marts keep the rows of the run before.
+        for day, updated, marts in [
+            *[(d, d, "SELECT 'patient_master' AS gold_table, count(*) AS row_count FROM m") for d in _RUN_DAYS],
+            *[(d, min(d, "2025-07-07"), _MART_COUNTS) for d in _RUN_DAYS]]) + f""")
+      SELECT as_of, gold_table, row_count, before AS prev_count, {_r(_pct('row_count - before', 'before'), 2)} AS change_pct,
+        coalesce(abs({_pct('row_count - before', 'before')}) > 20, false) AS alert,
+        CASE WHEN row_count > 0 THEN last_updated END AS last_updated, row_count = 0 OR CAST(last_updated AS DATE) < as_of AS stale
+      FROM (SELECT *, lag(row_count) OVER (PARTITION BY gold_table ORDER BY as_of) AS before FROM counts)""",
     # bronze and silver
     "bronze_patient": _S + "SELECT * EXCLUDE (ingestion_timestamp, source_file_name) FROM b_patient",
     "bronze_patient_history": _S + "SELECT * EXCLUDE (ingestion_timestamp, source_file_name) FROM b_history",

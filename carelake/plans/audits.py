@@ -8,14 +8,16 @@ driver round trip per table.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.context import RunContext
-from carelake.feeds import DELIVERED_AT
-from carelake.functions import pct, round_half_up, utc_date
-from carelake.operators.quality import Rule, dq_rule_counts, dq_table_counts
+from carelake.feeds import APPOINTMENT, BILLING, DELIVERED_AT, DIAGNOSIS, HISTORY, LAB, MEDICATION, Feed
+from carelake.functions import parse_date, pct, round_half_up, utc_date
+from carelake.operators.quality import Rule, dq_rule_counts, dq_table_counts, passes_all, rules_for
+from carelake.sources.store import TableStore
 
 # Day-over-day change in delivered rows above which a feed is flagged, in percent.
 DRIFT_LIMIT_PCT = 20.0
@@ -187,3 +189,118 @@ def dq_rate_gate(
         _rounded_rate(F.col("failed_rows"), F.col("tested_rows")).alias("rejection_rate_pct"),
         F.when(F.coalesce(rate, F.lit(0.0)) < F.lit(limit_pct), "PASS").otherwise("FAIL").alias("gate"),
     ).orderBy("rule_id")
+
+
+def mart_state(marts: Mapping[str, DataFrame], ctx: RunContext) -> DataFrame:
+    """What a run left behind: rows and latest load stamp of each stored mart."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("row_count"), F.max("gold_load_timestamp").alias("last_updated")).select(
+            ctx.as_of_col.alias("as_of"), ctx.run_ts_col.alias("run_ts"), F.lit(name).alias("gold_table"), "row_count", "last_updated"
+        )
+        for name, df in marts.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def audit_stored_marts(states: DataFrame, limit_pct: float = DRIFT_LIMIT_PCT) -> DataFrame:
+    """Marts whose rows moved by more than ``limit_pct`` since the audit before,
+    and marts that a run left stale, from the ``mart_state`` rows of all runs.
+
+    The window sees one row per mart and run.
+    """
+    runs = Window.partitionBy("gold_table").orderBy("run_ts")
+    compared = states.withColumn("prev_count", F.lag("row_count").over(runs))
+    change = pct(F.col("row_count") - F.col("prev_count"), F.col("prev_count"))
+    return compared.select(
+        "as_of", "gold_table", "row_count", "prev_count",
+        round_half_up(change, 2).alias("change_pct"),
+        F.coalesce(F.abs(change) > F.lit(limit_pct), F.lit(False)).alias("alert"),
+        "last_updated",
+        F.coalesce(F.col("last_updated") < F.col("run_ts"), F.lit(True)).alias("stale"),
+    )
+
+
+def audit_rejection_history(log: DataFrame) -> DataFrame:
+    """Rejections per run and rule, from a log that several runs appended to."""
+    run = F.col("rejection_timestamp").alias("run_ts")
+    return log.groupBy(run, "rule_id", "rule_name", "source_table").agg(F.count(F.lit(1)).alias("rejection_count"))
+
+
+def mart_versions(store: TableStore, names: Sequence[str]) -> DataFrame:
+    """Rows and latest load stamp of every version of the named marts that can still be read."""
+    parts = []
+    for name in names:
+        versions = store.versions(name)
+        parts += [
+            store.read(name, v).agg(F.count(F.lit(1)).alias("row_count"), F.max("gold_load_timestamp").alias("last_updated")).select(
+                F.lit(name).alias("gold_table"), F.lit(v).alias("version"), "row_count", "last_updated", F.lit(v == max(versions)).alias("is_current")
+            )
+            for v in versions
+        ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def dq_rules_dry_run(
+    standardized: Mapping[str, DataFrame], now: Sequence[Rule], following: Sequence[Rule], ctx: RunContext
+) -> DataFrame:
+    """What a revised rule set would change: per table named in either set, the
+    rows that each set keeps, and those that only one of them does.
+
+    Both sets are tested in one pass over each table.
+    """
+    parts = []
+    tables = _ruled_tables(standardized, [*now, *following])
+    for table in tables or standardized:
+        kept, kept_next = (passes_all(rules_for(rules, table), ctx) for rules in (now, following))
+        parts.append(standardized[table].select(kept.alias("kept"), kept_next.alias("kept_next")).agg(
+            F.count(F.lit(1)).alias("total_rows"),
+            F.count_if("kept").alias("kept_now"),
+            F.count_if("kept_next").alias("kept_next"),
+            F.count_if(F.col("kept") & ~F.col("kept_next")).alias("newly_dropped"),
+            F.count_if(~F.col("kept") & F.col("kept_next")).alias("won_back"),
+        ).withColumn("table_name", F.lit(table)))
+    columns = ("table_name", "total_rows", "kept_now", "kept_next", "newly_dropped", "won_back")
+    return reduce(DataFrame.unionByName, parts).where(F.lit(bool(tables))).select(*columns)
+
+
+#: The date of each feed's own events.
+BUSINESS_DATES = {
+    APPOINTMENT.name: "booking_date",
+    LAB.name: "booking_date",
+    DIAGNOSIS.name: "checkup_date",
+    MEDICATION.name: "start_date",
+    BILLING.name: "payment_date",
+    HISTORY.name: "current_visit_date",
+}
+#: Days after its business date from which a row counts as late.
+LATE_DAYS = 8
+
+
+def bronze_late_rows(bronze_rows: DataFrame, feed: Feed, late_days: int = LATE_DAYS) -> DataFrame:
+    """Late rows of one feed per month, and what they did to its current rows.
+
+    ``bronze_rows`` holds trimmed raw rows, several per key. Each key's current
+    row and the one it would have without late rows come from one aggregate,
+    so the feed is shuffled once, and a key's rows are reduced before that.
+    """
+    date = parse_date(F.col(BUSINESS_DATES[feed.name]))
+    late = F.coalesce(F.datediff(utc_date(F.col("ingestion_timestamp")), date) >= late_days, F.lit(False))
+    order = F.struct("ingestion_timestamp", "record_hash")
+    rows = bronze_rows.select(*feed.keys, order.alias("order"), late.alias("late"), F.date_format(date, "yyyy-MM").alias("month"))
+    # Rows with one record hash have equal values, and so equal months and lateness if they arrived together.
+    per_key = rows.groupBy(*feed.keys).agg(
+        F.max(F.struct("order", "late", "month")).alias("now"),
+        F.max(F.when(~F.col("late"), F.col("order"))).alias("in_time"),
+    ).where("now.late")
+    same = F.col("in_time.record_hash") == F.col("now.order.record_hash")
+    effects = per_key.groupBy(F.col("now.month").alias("month")).agg(
+        F.count_if(F.col("in_time").isNull()).alias("added_keys"),
+        F.count_if(~same).alias("changed_keys"),
+        F.count_if(same).alias("unchanged_keys"),
+    )
+    counts = rows.where("late").groupBy("month").agg(F.count(F.lit(1)).alias("late_rows"))
+    none = F.lit(0).cast("long")
+    return counts.join(effects, "month", "left").select(
+        F.lit(feed.source).alias("feed"), "month", "late_rows",
+        *[F.coalesce(c, none).alias(c) for c in ("added_keys", "changed_keys", "unchanged_keys")],
+    )

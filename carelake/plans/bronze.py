@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,35 +11,37 @@ from carelake.context import RunContext
 from carelake.feeds import Feed
 from carelake.operators.cleanse import stamp_layer, trim_strings
 from carelake.operators.dedup import ORDER_COLUMNS, latest_per_key
-from carelake.operators.upsert import upsert_by_key
+from carelake.sources.partitions import PartitionedTable
 
 
-def bronze_batch(raw_rows: DataFrame, feed: Feed, ctx: RunContext) -> DataFrame:
-    """Trim, stamp and reduce raw rows to the latest row per trimmed key
-    (latest ``ingestion_timestamp``, ties to the greatest ``record_hash``)."""
-    stamped = stamp_layer(
+def bronze_rows(raw_rows: DataFrame, feed: Feed, ctx: RunContext) -> DataFrame:
+    """Raw rows trimmed and stamped, several per key."""
+    return stamp_layer(
         trim_strings(raw_rows),
         {
             "bronze_load_timestamp": ctx.run_ts_col,
             "bronze_table_name": F.lit(feed.bronze_table),
         },
     )
-    return latest_per_key(stamped, feed.keys, ORDER_COLUMNS)
 
 
-def merge_into_bronze(
-    current: DataFrame | None,
-    raw_rows: DataFrame,
-    feed: Feed,
-    ctx: RunContext,
-) -> DataFrame:
-    """Upsert a batch of raw rows into the current bronze table (or create it).
+def bronze_batch(raw_rows: DataFrame, feed: Feed, ctx: RunContext) -> DataFrame:
+    """The latest row per trimmed key (latest ``ingestion_timestamp``, ties to
+    the greatest ``record_hash``)."""
+    return latest_per_key(bronze_rows(raw_rows, feed, ctx), feed.keys, ORDER_COLUMNS)
+
 
-    A matched key keeps the later of its stored row and the batch row, so the
-    result equals bronze built from all rows whatever order batches arrive in,
-    and merging the same batch again changes no business column.
+def merge_into_bronze(table: PartitionedTable, raw_rows: DataFrame, feed: Feed, ctx: RunContext, parts: Sequence[str] = ()) -> None:
+    """Bring a stored bronze table up to date with raw rows.
+
+    A matched key keeps the later of its stored row and the new ones, so the
+    result equals bronze built from all rows whatever order they arrive in,
+    and merging the same rows again changes no business column. Columns that
+    the table lacks are added.
     """
-    batch = bronze_batch(raw_rows, feed, ctx)
-    if current is None:
-        return batch
-    return upsert_by_key(current, batch, feed.keys, ORDER_COLUMNS)
+
+    def latest(current: DataFrame | None, rows: DataFrame) -> DataFrame:
+        found = rows if current is None else current.unionByName(rows, allowMissingColumns=True)
+        return latest_per_key(found, feed.keys, ORDER_COLUMNS)
+
+    table.update(bronze_rows(raw_rows, feed, ctx), latest, parts)

@@ -21,14 +21,18 @@ from carelake.operators.quality import Rule, load_rules
 from carelake.plans import bronze as bronze_plan
 from carelake.plans import gold, silver as silver_plan
 from carelake.plans.raw import feed_to_raw
-from carelake.sources.feed_tables import read_feed, read_rules
+from carelake.sources.feed_tables import delivered_between, read_feed, read_rules
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT):
+    """The model of one folder and run. With ``as_known`` it covers only the rows
+    delivered before the run's timestamp: what that run would have seen."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT, as_known: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.ctx = ctx
+        self.as_known = as_known
         self._memo: dict[tuple[str, str], DataFrame] = {}
 
     def _get(self, layer: str, feed: Feed, build) -> DataFrame:
@@ -39,10 +43,13 @@ class Layers:
 
     # landed and raw ------------------------------------------------------
     def feed(self, feed: Feed) -> DataFrame:
-        return self._get("feed", feed, lambda: read_feed(self.spark, self.data_dir, feed))
+        def landed() -> DataFrame:
+            rows = read_feed(self.spark, self.data_dir, feed)
+            return delivered_between(rows, None, self.ctx.run_ts) if self.as_known else rows
+        return self._get("feed", feed, landed)
 
     def raw(self, feed: Feed) -> DataFrame:
-        return self._get("raw", feed, lambda: feed_to_raw(self.feed(feed)))
+        return self._get("raw", feed, lambda: feed_to_raw(self.feed(feed), feed=feed))
 
     def bronze(self, feed: Feed) -> DataFrame:
         return self._get("bronze", feed, lambda: bronze_plan.bronze_batch(self.raw(feed), feed, self.ctx))

@@ -12,6 +12,7 @@ Text rules shared by all entities: dates are ``M/d/yyyy`` or ``yyyy-MM-dd``
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -181,16 +182,6 @@ def with_silver_stamp(silver: DataFrame, ctx: RunContext) -> DataFrame:
     return silver.withColumn("silver_load_timestamp", ctx.run_ts_col)
 
 
-# Flag texts read as true or false by ``documented_mappings``; others are NULL.
-TRUE_FLAGS = ("y", "yes", "true", "1")
-FALSE_FLAGS = ("n", "no", "false", "0")
-
-
-def _flag(c) -> F.Column:
-    t = lower_trim(c)
-    return F.when(t.isin(*TRUE_FLAGS), F.lit(True)).when(t.isin(*FALSE_FLAGS), F.lit(False))
-
-
 def documented_mappings(silver_rows: DataFrame, feed: Feed) -> DataFrame:
     """Opt-in extras that the source-to-target mapping documents on top of
     the silver tables: ``disease_name`` for patients, an integer ``rank`` for
@@ -201,11 +192,12 @@ def documented_mappings(silver_rows: DataFrame, feed: Feed) -> DataFrame:
         return silver_rows.withColumn("disease_name", F.trim(F.col("diease_name")))
     if feed is feeds.DIAGNOSIS:
         rank = F.col("rank")
-        return silver_rows.withColumn("rank", F.when(rank.rlike(r"^[+-]?[0-9]+$"), rank.try_cast("int")))
+        return silver_rows.withColumn("rank", F.when(rank.rlike(r"^[+-]?[0-9]+\z"), rank.try_cast("int")))
     if feed is feeds.LAB:
         return silver_rows.withColumns({
             "doctors_id": F.trim(F.col("doctor_s_id")),
-            "collect_report_flag": _flag(F.col("collect_report_y_n")),
+            # As for appointments, only the exact text "y" counts.
+            "collect_report_flag": F.col("collect_report_y_n").eqNullSafe(F.lit("y")),
         })
     if feed is feeds.BILLING:
         return silver_rows.withColumns({
@@ -214,3 +206,24 @@ def documented_mappings(silver_rows: DataFrame, feed: Feed) -> DataFrame:
             "payment_status": upper_trim(F.col("payment_status")),
         })
     return silver_rows
+
+
+def documented_extras(tables: dict[str, DataFrame]) -> DataFrame:
+    """What the documented mapping adds to patients, diagnoses and labs, as one
+    list of (silver_table, record_key, disease_name, rank, doctors_id,
+    collect_report_flag); ``tables`` holds their ``documented_mappings``."""
+    extras = {
+        "disease_name": (("silver_patient", "silver_diagnosis"), "string"),
+        "rank": (("silver_diagnosis",), "int"),
+        "doctors_id": (("silver_lab",), "string"),
+        "collect_report_flag": (("silver_lab",), "boolean"),
+    }
+    keys = {f.silver_table: f.keys[0] for f in (feeds.PATIENT, feeds.DIAGNOSIS, feeds.LAB)}
+    parts = [
+        rows.select(
+            F.lit(name).alias("silver_table"), F.col(keys[name]).alias("record_key"),
+            *[(F.col(c) if name in having else F.lit(None)).cast(kind).alias(c) for c, (having, kind) in extras.items()],
+        )
+        for name, rows in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)

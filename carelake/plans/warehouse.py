@@ -12,8 +12,8 @@ Rerunning a stage gives the same bronze, silver and gold tables:
 * raw appends are written as one part per run (``run=<id>``); rerunning a
   run id replaces its part, and a new run id adds a repeated copy, which raw
   is allowed to hold;
-* bronze merges the run's part with ``upsert_by_key`` keeping the later row
-  per key, which is idempotent;
+* bronze merges the run's part, keeping the later row per key, which is
+  idempotent;
 * silver and gold are rebuilt whole as new table versions.
 """
 
@@ -34,17 +34,15 @@ from carelake.plans import bronze as bronze_plan
 from carelake.plans import gold
 from carelake.plans import silver as silver_plan
 from carelake.plans.raw import feed_to_raw
-from carelake.sources.store import TableStore, read_text, write_text
+from carelake.sources.store import TableStore
 
 # Rejection-log size above which the post-run validation warns.
 REJECTION_WARN_ROWS = 1000
 
 SILVER_LAYER, BRONZE_LAYER, GOLD_LAYER = "silver", "bronze", "gold"
 
-# Raw parts written by daily runs, and the file in each bronze version that
-# lists the raw parts merged into it.
+# Raw parts written by daily runs.
 RUN_PREFIX = "run="
-RAW_PARTS = "_raw_parts"
 
 
 def write_counted(df: DataFrame, write: Callable[[DataFrame], object]) -> int:
@@ -80,7 +78,8 @@ class DailyRun:
 
     ``landed`` maps each feed to its landed rows (every business column as
     text plus ``delivery_file`` and ``delivered_at``), as read from CSV files
-    (``carelake.sources.csv_feeds``) or landed tables. ``rules`` is the
+    (``carelake.sources.csv_feeds``) or landed tables. Feeds that it lacks take
+    no part in the ingest, bronze and silver stages. ``rules`` is the
     declarative rule table.
     """
 
@@ -95,6 +94,7 @@ class DailyRun:
         self.store = store
         self.spark = store.spark
         self.landed = landed
+        self.feeds = [f for f in feeds.FEEDS if f.name in landed]
         self.rules_table = rules
         self.ctx = ctx
         self.run_id = run_id or uuid.uuid4().hex[:12]
@@ -108,10 +108,10 @@ class DailyRun:
     def ingest(self) -> list[tuple[str, str, int]]:
         """Append every landed line of each feed to its raw table."""
         def one(feed: Feed) -> tuple[str, str, int]:
-            raw = feed_to_raw(self.landed[feed.name])
+            raw = feed_to_raw(self.landed[feed.name], feed=feed)
             n = write_counted(raw, lambda df: self.store.write_part(df, feed.raw_table, self._part))
             return feed.raw_table, feed.source, n
-        return concurrently(one, feeds.FEEDS)
+        return concurrently(one, self.feeds)
 
     # bronze ---------------------------------------------------------------
     def bronze(self) -> list[tuple[str, int]]:
@@ -119,27 +119,21 @@ class DailyRun:
         yet: this run's part, and the part of any earlier run that stopped
         before its bronze stage committed.
 
-        Each bronze version lists the commits of the raw parts merged into it
-        (``_raw_parts``), so a part that was written again is merged again. A version written without the list (a stop between
-        the write and the list) makes the next run merge all parts again,
-        which the upsert absorbs: merging a row twice changes nothing.
+        A bronze table records which parts were merged into it, by their
+        content, so a part that was written again is merged again. Merging a
+        row twice changes nothing. Only the partitions that hold keys of the
+        new rows are rewritten.
         """
         def one(feed: Feed) -> tuple[str, int]:
-            current_path = self.store.current_path(feed.bronze_table)
-            listed = read_text(self.spark, f"{current_path}/{RAW_PARTS}") if current_path else None
-            merged_parts = set((listed or "").split())
+            table = self.store.partitioned(feed.bronze_table, feed.keys)
             parts = self.store.parts(feed.raw_table, RUN_PREFIX)
-            pending = [p for p, commit in parts.items() if commit not in merged_parts]
-            current = self.store.read(feed.bronze_table) if current_path else None
-            if not pending:
-                return feed.bronze_table, current.count() if current is not None else 0
-            batch = self.store.read_parts(feed.raw_table, pending)
-            merged = bronze_plan.merge_into_bronze(current, batch, feed, self.ctx)
-            written: list[str] = []
-            n = write_counted(merged, lambda df: written.append(self.store.replace(df, feed.bronze_table)))
-            write_text(self.spark, f"{written[0]}/{RAW_PARTS}", "\n".join(sorted(merged_parts | {parts[p] for p in pending})))
-            return feed.bronze_table, n
-        return concurrently(one, feeds.FEEDS)
+            merged = table.merged_parts()
+            pending = {p: content for p, content in parts.items() if content not in merged}
+            if pending:
+                rows = self.store.read_parts(feed.raw_table, list(pending))
+                bronze_plan.merge_into_bronze(table, rows, feed, self.ctx, list(pending.values()))
+            return feed.bronze_table, table.read().count() if table.exists() else 0
+        return concurrently(one, self.feeds)
 
     # silver ---------------------------------------------------------------
     def silver(self) -> list[tuple[str, int, int]]:
@@ -161,14 +155,14 @@ class DailyRun:
             part = f"{self._part}/table={feed.silver_table}"
             rejected = write_counted(log, lambda df: self.store.write_part(df, feeds.REJECTION_LOG, part))
             return feed.silver_table, n, rejected
-        return concurrently(one, feeds.FEEDS)
+        return concurrently(one, self.feeds)
 
     def silver_table(self, feed: Feed) -> DataFrame:
         return self.stored.silver(feed)
 
     # gold -----------------------------------------------------------------
-    def gold(self) -> list[tuple[str, int]]:
-        """Rebuild the six marts; the risk mart is scored from the master as written."""
+    def gold(self, names: Sequence[str] = feeds.GOLD_MARTS) -> list[tuple[str, int]]:
+        """Rebuild the six marts, or only those named; the risk mart is scored from the master as written."""
         s = self.silver_table
         stamp = {"gold_load_timestamp": self.ctx.run_ts_col}
         marts: list[tuple[str, Callable[[], DataFrame]]] = [
@@ -186,9 +180,10 @@ class DailyRun:
         def one(mart: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int]:
             name, build = mart
             return name, write_counted(build().withColumns(stamp), lambda df: self.store.replace(df, name))
-        out = concurrently(one, marts)
+        out = concurrently(one, [m for m in marts if m[0] in names])
         # The risk mart is scored from the master as written in this run.
-        out.append(one(("patient_risk_summary", lambda: gold.risk_summary(self.mart("patient_master")))))
+        if "patient_risk_summary" in names:
+            out.append(one(("patient_risk_summary", lambda: gold.risk_summary(self.mart("patient_master")))))
         return out
 
     def mart(self, name: str) -> DataFrame:

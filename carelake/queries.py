@@ -12,18 +12,32 @@ stored pipeline) live in ``carelake.plans.warehouse`` and
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake import feeds
 from carelake.context import DEFAULT_CONTEXT, RunContext
-from carelake.plans import audits, gold, reports, sharing, silver, views
-from carelake.plans.bronze import bronze_batch
+from carelake.operators.quality import load_rules
+from carelake.plans import audits, gold, reports, sharing, silver, timeline, views
+from carelake.plans.bronze import bronze_batch, bronze_rows
 from carelake.plans.layers import Layers
 from carelake.operators.upsert import upsert_by_key
+from carelake.sources.feed_tables import read_table
 from carelake.sources.store import TableStore, new_warehouse_root
 
+#: The stored table of each mart.
+MART_TABLES = {
+    "patient_master": "patient_master",
+    "clinical_summary": "patient_clinical_summary",
+    "financial_summary": "patient_financial_summary",
+    "doctor_performance": "doctor_performance_summary",
+    "medication_adherence": "medication_adherence_summary",
+    "risk_summary": "patient_risk_summary",
+}
+
 _LAYERS: dict[tuple[str, str, str, RunContext], Layers] = {}
 
 
@@ -39,18 +53,22 @@ def layers(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT
     return found
 
 
-def stored(spark: SparkSession, tables: dict[str, DataFrame]) -> TableStore:
-    """Write each table whole into a fresh warehouse."""
-    store = TableStore(spark, new_warehouse_root(spark, "tables"))
+def stored(spark: SparkSession, tables: dict[str, DataFrame], store: TableStore | None = None) -> TableStore:
+    """Overwrite each table in a warehouse, by default a fresh one."""
+    store = store or TableStore(spark, new_warehouse_root(spark, "tables"))
     for name, df in tables.items():
         store.replace(df, name)
     return store
 
 
 def _mart(name: str, doc: str):
-    """A query that writes a mart of the shared model and returns the stored rows."""
-    def query(spark: SparkSession, data_dir: str) -> DataFrame:
-        return stored(spark, {name: getattr(layers(spark, data_dir), name)}).read(name)
+    """A query that overwrites the stored table of a mart and returns its rows, without the load stamp."""
+    def query(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+        lay, table = layers(spark, data_dir), MART_TABLES.get(name, name)
+        rows = getattr(lay, name)
+        if name in MART_TABLES:  # the summary tables have a refresh stamp of their own
+            rows = rows.withColumn("gold_load_timestamp", lay.ctx.run_ts_col)
+        return stored(spark, {table: rows}, store).read(table).drop("gold_load_timestamp")
     query.__name__, query.__doc__ = name, doc
     return query
 
@@ -93,12 +111,12 @@ def upsert_batch(spark: SparkSession, data_dir: str, cutoff: dt.datetime = UPSER
 # Silver and data quality ---------------------------------------------------------
 
 def _silver(feed: feeds.Feed):
-    def query(spark: SparkSession, data_dir: str) -> DataFrame:
+    def query(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
         lay = layers(spark, data_dir)
-        store = stored(spark, {feed.silver_table: lay.silver(feed)})
+        store = stored(spark, {feed.silver_table: silver.with_silver_stamp(lay.silver(feed), lay.ctx)}, store)
         if any(rule.table_name == feed.silver_table for rule in lay.rules):
             store.append(lay.rejections(feed), feeds.REJECTION_LOG)
-        return store.read(feed.silver_table)
+        return store.read(feed.silver_table).drop("silver_load_timestamp")
     query.__name__ = feed.silver_table
     query.__doc__ = f"Write the clean, typed {feed.name} table and log the rows that its rules reject."
     return query
@@ -156,10 +174,12 @@ def doctor_unique_patients_approx(spark: SparkSession, data_dir: str) -> DataFra
 medication_adherence = _mart("medication_adherence", "One row per patient and disease.")
 
 
-def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+_scored_patients = _mart("risk_summary", "")
+
+
+def risk_summary(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Write every patient's scores on age, labs and unpaid cost."""
-    store = stored(spark, {"risk_summary": layers(spark, data_dir).risk_summary})
-    return store.read("risk_summary").select(*gold.RISK_COLUMNS)
+    return _scored_patients(spark, data_dir, store).select(*gold.RISK_COLUMNS)
 
 
 kpi_summary = _mart("kpi_summary", "One row of headline figures.")
@@ -482,6 +502,65 @@ def audit_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_count_drift({f.source: lay.feed(f) for f in feeds.FEEDS})
 
 
+def dq_rules_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the revised rule set (``dq_rules_next``) would newly drop or win back."""
+    lay = layers(spark, data_dir)
+    following = load_rules(read_table(spark, data_dir, "dq_rules_next"))
+    return audits.dq_rules_dry_run(lay.standardized_by_table, lay.rules, following, lay.ctx)
+
+
+def bronze_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and month, the rows that arrived a week or more late and what they changed."""
+    lay = layers(spark, data_dir)
+    dated = [f for f in feeds.FEEDS if f.name in audits.BUSINESS_DATES]
+    return reduce(DataFrame.unionByName, [audits.bronze_late_rows(bronze_rows(lay.raw(f), f, lay.ctx), f) for f in dated])
+
+
+# Patients over time and in cohorts -------------------------------------------------------
+
+def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's visits, diagnoses, prescriptions, lab tests and bills in one dated sequence."""
+    return timeline.patient_timeline(layers(spark, data_dir).silver)
+
+
+#: The run whose risk categories ``risk_changes`` compares with the present ones.
+PREVIOUS_RUN = RunContext(dt.date(2025, 7, 7), dt.datetime(2025, 7, 7, 6, tzinfo=dt.timezone.utc))
+
+
+def risk_changes(
+    spark: SparkSession, data_dir: str, previous: RunContext = PREVIOUS_RUN, current: RunContext = DEFAULT_CONTEXT
+) -> DataFrame:
+    """Patients whose risk category changed between two runs, each over what had been delivered by then."""
+    before, after = (Layers(spark, data_dir, ctx, as_known=True).risk_summary for ctx in (previous, current))
+    return gold.risk_changes(before, after)
+
+
+#: The values that ``filter_cohort`` selects by default.
+COHORT = {
+    "sexes": ("F", "FEMALE"),
+    "risk_categories": ("HIGH_RISK", "MEDIUM_RISK"),
+    "diseases": ("HYPERTENSION", "TYPE 2 DIABETES", "ASTHMA"),
+    "departments": ("CARDIOLOGY", "GENERAL MEDICINE"),
+    "payment_modes": ("UPI",),
+}
+
+
+def filter_cohort(spark: SparkSession, data_dir: str, **filters: Iterable[str] | None) -> DataFrame:
+    """Patients who pass the dashboards' filters together; ``filters`` replace those of ``COHORT``, None selects all."""
+    lay = layers(spark, data_dir)
+    chosen = COHORT | filters
+    return sharing.filter_cohort(lay.risk_summary, lay.silver(feeds.APPOINTMENT), lay.silver(feeds.BILLING), **chosen)
+
+
+def silver_documented_mappings(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Write the clean patients, diagnoses and labs with the documented mapping's
+    columns, and return what these add."""
+    lay = layers(spark, data_dir)
+    mapped = {f.silver_table: silver.documented_mappings(lay.silver(f), f) for f in (feeds.PATIENT, feeds.DIAGNOSIS, feeds.LAB)}
+    store = stored(spark, {name: silver.with_silver_stamp(df, lay.ctx) for name, df in mapped.items()}, store)
+    return silver.documented_extras({name: store.read(name) for name in mapped})
+
+
 # SQL access ---------------------------------------------------------------------------
 
 # Marts, views and summary tables that SQL users query by name.

@@ -10,67 +10,31 @@ directories under one root.
   table can be rebuilt from its own previous state (the bronze upsert) and a
   failed write never leaves a half-written current version.
 
+* Tables updated in place (bronze) are partitioned by a hash of their key; see
+  ``carelake.sources.partitions``.
+
 All file-system calls go through Hadoop's FileSystem API, so the root can be
 any Hadoop-supported URI (HDFS, object stores, local).
 """
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import re
 import tempfile
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION_DIR = re.compile(r"^v=(\d{20})-([0-9a-f]{8})$")
-
-
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, jpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs_and_path(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small file (replacing it)."""
-    fs, jpath = _fs_and_path(spark, path)
-    out = fs.create(jpath, True)
-    try:
-        out.write(bytearray(content))
-    finally:
-        out.close()
-
+from carelake.sources.files import list_dirs, list_names, path_exists, write_text
+from carelake.sources.partitions import PartitionedTable
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 text file (replacing it)."""
-    write_bytes(spark, path, text.encode("utf-8"))
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """A small UTF-8 text file's content, or None when it does not exist."""
-    fs, jpath = _fs_and_path(spark, path)
-    if not fs.exists(jpath):
-        return None
-    stream = fs.open(jpath)
-    try:
-        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath = _fs_and_path(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+#: Ending of the empty file that marks a version as retired.
+_RETIRED = ".retired"
+_VERSION_DIR = re.compile(r"^v=(\d{20})-([0-9a-f]{8})$")
 
 
 def shared_work_dir(spark: SparkSession) -> str:
@@ -97,6 +61,14 @@ def new_warehouse_root(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(shared_work_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that what follows
+    depends on stored rows only."""
+    path = new_warehouse_root(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class TableStore:
     """Tables of one warehouse root, by name."""
 
@@ -118,13 +90,14 @@ class TableStore:
 
     def parts(self, name: str, prefix: str = "") -> dict[str, str]:
         """An append table's committed parts whose names start with
-        ``prefix``, each with an id of its commit. A part that is written
-        again gets a new id; a part whose write didn't finish isn't listed."""
+        ``prefix``, each with an id of its content. A part that is written
+        again gets a new id, since Spark never repeats a data file's name; a
+        part whose write didn't finish isn't listed."""
         found = {}
         for part in list_dirs(self.spark, self.path(name)):
-            fs, marker = _fs_and_path(self.spark, posixpath.join(self.path(name), part, "_SUCCESS"))
-            if part.startswith(prefix) and fs.exists(marker):
-                found[part] = f"{part}@{fs.getFileStatus(marker).getModificationTime()}"
+            files = list_names(self.spark, posixpath.join(self.path(name), part)) if part.startswith(prefix) else []
+            if "_SUCCESS" in files:
+                found[part] = f"{part}@{hashlib.md5(' '.join(sorted(files)).encode()).hexdigest()}"
         return found
 
     def read_parts(self, name: str, parts: list[str]) -> DataFrame:
@@ -139,20 +112,30 @@ class TableStore:
             .parquet(self.path(name))
         )
 
+    # tables updated in place -------------------------------------------
+    def partitioned(self, name: str, keys: Sequence[str] = ()) -> PartitionedTable:
+        """A table whose updates rewrite only the partitions that they touch."""
+        return PartitionedTable(self.spark, self.path(name), keys)
+
     # replaced tables ---------------------------------------------------
-    def _versions(self, name: str) -> list[str]:
-        committed = []
-        for d in list_dirs(self.spark, self.path(name)):
-            if _VERSION_DIR.match(d) and path_exists(self.spark, posixpath.join(self.path(name), d, "_SUCCESS")):
-                committed.append(d)
-        return sorted(committed)
+    def versions(self, name: str) -> dict[int, str]:
+        """The versions that can be read, as number (from 1) and path, the current one last."""
+        names = list_names(self.spark, self.path(name))
+        retired = {n.removesuffix(_RETIRED) for n in names if n.endswith(_RETIRED)}
+        committed = {
+            n for n in names
+            if _VERSION_DIR.match(n) and n not in retired and path_exists(self.spark, posixpath.join(self.path(name), n, "_SUCCESS"))
+        }
+        # Retired versions keep their numbers, also once their files are gone.
+        numbered = enumerate(sorted(committed | retired), start=1)
+        return {i: posixpath.join(self.path(name), n) for i, n in numbered if n in committed}
 
     def exists(self, name: str) -> bool:
-        return bool(self._versions(name))
+        return bool(self.versions(name)) or self.partitioned(name).exists()
 
     def current_path(self, name: str) -> str | None:
-        versions = self._versions(name)
-        return posixpath.join(self.path(name), versions[-1]) if versions else None
+        versions = self.versions(name)
+        return versions[max(versions)] if versions else None
 
     def replace(self, df: DataFrame, name: str) -> str:
         """Write ``df`` as the new current version of ``name`` (schema replaced)."""
@@ -161,8 +144,30 @@ class TableStore:
         df.write.mode("errorifexists").parquet(target)
         return target
 
-    def read(self, name: str) -> DataFrame:
-        current = self.current_path(name)
-        if current is None:
-            raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(current)
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """The table as it is now, or one of the versions that can still be read."""
+        versions = self.versions(name)
+        if version is None and not versions and self.partitioned(name).exists():
+            return self.partitioned(name).read()
+        version = max(versions, default=None) if version is None else version
+        if version not in versions:
+            raise FileNotFoundError(f"table {name} has no such version under {self.root}")
+        return self.spark.read.parquet(versions[version])
+
+    def restore(self, name: str, version: int) -> None:
+        """Make an earlier version the current one again, as a new version with its rows."""
+        self.replace(self.read(name, version), name)
+
+    def keep_newest(self, name: str, count: int) -> list[str]:
+        """Retire all but the newest ``count`` versions, and return the folders of those retired now.
+
+        A retired version can no longer be read by its number. Its files stay,
+        so a read that has begun ends with its rows; whoever runs the
+        warehouse deletes the returned folders once no such read is left.
+        """
+        if count < 1:
+            raise ValueError("the current version can't be retired")
+        old = list(self.versions(name).values())[:-count]
+        for path in old:
+            write_text(self.spark, path + _RETIRED, "")
+        return old

@@ -31,19 +31,24 @@ from carelake.feeds import Feed
 from carelake.plans import bronze as bronze_plan
 from carelake.plans.raw import feed_to_raw
 from carelake.plans.warehouse import counts_frame
-from carelake.sources.csv_feeds import csv_reader, with_delivery_columns
+from carelake.sources.csv_feeds import read_csv_feed
 from carelake.sources.store import TableStore
 
 
-def _merge_batch(store: TableStore, feed: Feed, ctx: RunContext):
+#: Columns of Spark's binary file source; only the path is read.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
+def _merge_batch(store: TableStore, feed: Feed, ctx: RunContext, of_files: bool):
     def merge(batch: DataFrame, batch_id: int) -> None:
+        if of_files:  # one row per new CSV file, whose number ``max_files_per_batch`` bounds
+            batch = read_csv_feed(store.spark, [r.path for r in batch.select("path").collect()], feed.columns)
         part = f"batch={batch_id:012d}"
-        store.write_part(batch, feed.raw_table, part)
+        store.write_part(feed_to_raw(batch, feed=feed), feed.raw_table, part)
         # The merge reads the part back from storage: the source is not read
-        # twice, and the bronze version depends only on committed files.
+        # twice, and bronze depends only on committed files.
         appended = store.spark.read.parquet(posixpath.join(store.path(feed.raw_table), part))
-        current = store.read(feed.bronze_table) if store.exists(feed.bronze_table) else None
-        store.replace(bronze_plan.merge_into_bronze(current, appended, feed, ctx), feed.bronze_table)
+        bronze_plan.merge_into_bronze(store.partitioned(feed.bronze_table, feed.keys), appended, feed, ctx)
     return merge
 
 
@@ -62,22 +67,21 @@ def start_stream(
     not yet been processed; the query stops by itself when done.
 
     ``file_format`` ``parquet`` reads landed rows that carry their delivery
-    columns (``schema`` includes them); ``csv`` reads CSV files with a header,
-    ``schema`` naming the business columns as text, and takes the delivery
-    columns from each file's name and modification time.
+    columns (``schema`` includes them). ``csv`` reads CSV files with a header
+    by ``read_csv_feed``, so later files may have other columns; the stream
+    itself then only tracks which files are new, and ``schema`` isn't used.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     if file_format == "csv":
-        landed = with_delivery_columns(csv_reader(reader).csv(landing_dir))
+        landed = reader.format("binaryFile").schema(FILE_SCHEMA).load(landing_dir).select("path")
     elif file_format == "parquet":
-        landed = reader.parquet(landing_dir)
+        landed = reader.schema(schema).parquet(landing_dir)
     else:
         raise ValueError(f"unsupported landing format {file_format!r}")
-    raw = feed_to_raw(landed)
     return (
-        raw.writeStream.foreachBatch(_merge_batch(store, feed, ctx))
+        landed.writeStream.foreachBatch(_merge_batch(store, feed, ctx, file_format == "csv"))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .queryName(f"ingest_{feed.name}")
