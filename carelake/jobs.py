@@ -13,15 +13,20 @@ import datetime as dt
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake import feeds
 from carelake.context import DEFAULT_CONTEXT, RunContext
+from carelake.functions import utc_date
 from carelake.operators.quality import load_rules
-from carelake.plans import audits
-from carelake.plans.warehouse import DailyRun, counts_frame, validate
+from carelake.plans import audits, gold
+from carelake.plans.bronze import bronze_rows, merge_counts, merge_into_bronze
+from carelake.plans.layers import Layers
+from carelake.plans.raw import feed_to_raw
+from carelake.plans.warehouse import DailyRun, concurrently, counts_frame, validate
 from carelake.sources.csv_feeds import read_csv_feed
 from carelake.sources.feed_tables import delivered_between, read_feed, read_rules
-from carelake.sources.store import TableStore, new_warehouse_root
+from carelake.sources.store import TableStore, new_warehouse_root, staged
 
 
 def new_run(spark: SparkSession, data_dir: str, ctx: RunContext = DEFAULT_CONTEXT) -> DailyRun:
@@ -142,6 +147,51 @@ def gold_rollback(spark: SparkSession, data_dir: str, versions_kept: int = 3) ->
     return audits.mart_versions(store, feeds.GOLD_MARTS)
 
 
+#: From this date on, ``bronze_daily_merges`` merges each day's deliveries by themselves.
+MERGED_FROM = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def bronze_daily_merges(spark: SparkSession, data_dir: str, start: dt.datetime = MERGED_FROM) -> DataFrame:
+    """Load bronze from all earlier deliveries, merge each later day's into it, and record what every merge changed."""
+    store = TableStore(spark, new_warehouse_root(spark, "warehouse"))
+
+    def one(feed: feeds.Feed) -> list[tuple]:
+        table, landed = store.partitioned(feed.bronze_table, feed.keys), read_feed(spark, data_dir, feed)
+        merge_into_bronze(table, feed_to_raw(delivered_between(landed, None, start), feed=feed), feed, DEFAULT_CONTEXT)
+        later = delivered_between(landed, start, None)
+        days = [r[0] for r in later.select(utc_date(F.col("delivered_at"))).distinct().collect()]
+        found = []
+        for day in sorted(days):
+            midnight = morning(day, hour=0).run_ts
+            raw = feed_to_raw(delivered_between(later, midnight, midnight + dt.timedelta(days=1)), feed=feed)
+            rows = bronze_rows(raw, feed, DEFAULT_CONTEXT)
+            counts = merge_counts(table.beside(rows), rows, feed).first()
+            merge_into_bronze(table, raw, feed, DEFAULT_CONTEXT, [day.isoformat()])
+            found.append((feed.bronze_table, day, *counts, table.read().count()))
+        return found
+
+    columns = "batch_rows long, inserted_keys long, changed_keys long, unchanged_keys long, row_count long"
+    merges = [row for rows in concurrently(one, feeds.FEEDS) for row in rows]
+    return counts_frame(spark, merges, f"bronze_table string, delivery_date date, {columns}")
+
+
+def master_changes(
+    spark: SparkSession, data_dir: str, days: Sequence[dt.date] = (dt.date(2026, 1, 6), dt.date(2026, 1, 7))
+) -> DataFrame:
+    """Bring the stored patient master up to date with the last of two days, and list the patients that changed."""
+    store = TableStore(spark, new_warehouse_root(spark, "warehouse"))
+    first, second = (Layers(spark, data_dir, morning(day), as_known=True) for day in days)
+    store.replace(first.gold_marts()["patient_master"], "patient_master")
+    return update_master(store, second.gold_marts()["patient_master"])
+
+
+def update_master(store: TableStore, master: DataFrame) -> DataFrame:
+    """Replace the rows of changed patients in the stored master, and return the changes."""
+    compared = staged(gold.compare_masters(store.read("patient_master"), master), "compared-master")
+    store.replace(gold.updated_master(compared), "patient_master")
+    return gold.master_changes(compared)
+
+
 def daily_run_csv(spark: SparkSession, landing: Mapping[str, str], rules: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DailyRun:
     """The whole daily run over landed CSV files, of which later ones may have other columns.
 

@@ -286,6 +286,11 @@ def _late_rows(table: str, date: str) -> str:
           FROM now LEFT JOIN timely ON timely.key = now.key WHERE now.late GROUP BY 1) k ON k.month = l.month)"""
 
 
+_MASTER_COLUMNS = ["patient_id", "patient_name", "sex", "state", "age", "diease_name", "doctor_id", "doctors_name", "dob", "contact", "email",
+                   "address", "total_appointments", "last_appointment_date", "total_diagnoses", "unique_diagnoses", "primary_disease",
+                   "active_medications", "total_lab_tests", "abnormal_lab_count", "total_treatment_cost", "total_insurance_coverage"]
+_MASTER_CHANGE = "CASE WHEN p.patient_id IS NULL THEN 'ADDED' WHEN c.patient_id IS NULL THEN 'REMOVED' ELSE 'CHANGED' END"
+_CHANGED_COLUMNS = "concat_ws(',', " + ", ".join(f"CASE WHEN p.{c} IS DISTINCT FROM c.{c} THEN '{c}' END" for c in _MASTER_COLUMNS) + ")"
 _MART_COUNTS = " UNION ALL ".join(f"SELECT '{table}' AS gold_table, count(*) AS row_count FROM {cte}" for table, cte in [
     ("patient_clinical_summary", "c"), ("patient_financial_summary", "f"), ("doctor_performance_summary", "doc"),
     ("medication_adherence_summary", "adh"), ("patient_risk_summary", "rk")])
@@ -301,6 +306,11 @@ ORACLE_SQL: dict[str, str] = {
                     f"c.overall_risk_score AS current_score FROM ({_as_known(_G, '2025-07-07')} SELECT * FROM rk) p "
                     f"FULL JOIN ({_as_known(_G, '2026-01-07')} SELECT * FROM rk) c ON c.patient_id = p.patient_id "
                     "WHERE p.risk_category IS DISTINCT FROM c.risk_category",
+    "master_changes": f"SELECT coalesce(p.patient_id, c.patient_id) AS patient_id, {_MASTER_CHANGE} AS change, "
+                      f"CASE WHEN p.patient_id = c.patient_id THEN {_CHANGED_COLUMNS} END AS changed_columns, c.total_appointments, "
+                      "c.last_appointment_date, c.active_medications, c.abnormal_lab_count, c.total_treatment_cost "
+                      f"FROM ({_as_known(_G, '2026-01-06')} SELECT * FROM m) p FULL JOIN ({_as_known(_G, '2026-01-07')} SELECT * FROM m) c "
+                      f"ON c.patient_id = p.patient_id WHERE {_CHANGED_COLUMNS} <> ''",
     "filter_cohort": _G + """SELECT patient_id, sex, risk_category, primary_disease, total_appointments, total_treatment_cost FROM rk
       WHERE sex IN ('F', 'FEMALE') AND risk_category IN ('HIGH_RISK', 'MEDIUM_RISK')
         AND primary_disease IN ('HYPERTENSION', 'TYPE 2 DIABETES', 'ASTHMA')
@@ -314,6 +324,38 @@ ORACLE_SQL: dict[str, str] = {
     "bronze_late_rows": " UNION ALL ".join("SELECT * FROM " + _late_rows(*feed) for feed in [
         ("appointment_records", "booking_date"), ("diagnosis_records", "checkup_date"), ("medications", "start_date"),
         ("lab_reports", "Booking_date"), ("billing_records", "Payment_Date"), ("patient_history", "current_visit_date")]),
+    "visit_billing_match": _S + """, matched AS (SELECT a.appointment_id, count(*) AS bills, sum(CAST(b.treatment_cost AS DECIMAL(38,6))) AS amount,
+          count_if(a.patient_id IS DISTINCT FROM b.patient_id) AS others
+        FROM sa a JOIN sb b ON b.appointment_id = a.appointment_id GROUP BY 1)
+      SELECT CASE WHEN m.bills IS NOT NULL THEN 'BILLED' WHEN a.appointment_id IN (SELECT appointment_id FROM b_billing WHERE appointment_id IS NOT NULL)
+          THEN 'FAULTY_BILL' ELSE 'UNBILLED' END AS finding, a.department, strftime(a.booking_date, '%Y-%m') AS month, count(*) AS visits,
+        coalesce(CAST(sum(m.bills) AS BIGINT), 0) AS bills, coalesce(CAST(sum(m.amount) AS DOUBLE), 0) AS billed_amount,
+        coalesce(CAST(sum(m.others) AS BIGINT), 0) AS other_patient_bills
+      FROM sa a LEFT JOIN matched m ON m.appointment_id = a.appointment_id GROUP BY 1, 2, 3
+      UNION ALL SELECT 'NO_VISIT', NULL, strftime(payment_date, '%Y-%m'), 0, count(*), CAST(sum(CAST(treatment_cost AS DECIMAL(38,6))) AS DOUBLE), 0
+      FROM sb WHERE appointment_id IS NULL OR appointment_id NOT IN (SELECT appointment_id FROM sa) GROUP BY 3""",
+    # One row per day of the year and group; a gap is a run of days without a prescription.
+    "medication_coverage": _S + f""", ran AS (SELECT patient_id, disease, start_date AS s, least(coalesce(end_date, {AS_OF}), {AS_OF}) AS e
+        FROM sm WHERE start_date <= {AS_OF} AND (end_date IS NULL OR end_date >= start_date)),
+        period AS (SELECT patient_id, disease, greatest(min(s), {AS_OF} - 364) AS first FROM ran GROUP BY ALL),
+        days AS (SELECT *, CAST(unnest(generate_series(first, {AS_OF}, INTERVAL 1 DAY)) AS DATE) AS day FROM period),
+        marked AS (SELECT d.patient_id, d.disease, d.day, count(r.s) > 0 AS covered FROM days d LEFT JOIN ran r
+          ON r.patient_id IS NOT DISTINCT FROM d.patient_id AND r.disease IS NOT DISTINCT FROM d.disease AND d.day BETWEEN r.s AND r.e GROUP BY ALL),
+        runs AS (SELECT *, count_if(covered) OVER (PARTITION BY patient_id, disease ORDER BY day) AS run FROM marked),
+        gaps AS (SELECT patient_id, disease, run, count(*) AS n, count_if(covered) AS c FROM runs GROUP BY ALL)
+      SELECT patient_id, disease, CAST(sum(n) AS INTEGER) AS period_days, CAST(sum(c) AS INTEGER) AS covered_days,
+        {_r(_pct('sum(c)', 'sum(n)'), 2)} AS coverage_pct, CAST(max(n - c) AS INTEGER) AS longest_gap_days
+      FROM gaps GROUP BY ALL HAVING sum(c) > 0""",
+    "patient_versions": """WITH r AS (SELECT trim("Patient_ID") AS patient_id, (delivered_at AT TIME ZONE 'UTC') AS arrived, """ + ", ".join(
+        f'trim("{c}") AS {c.lower()}' for c in FEED_COLUMNS["patient_records"][0][1:]) + """ FROM patient_records WHERE "Patient_ID" IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY trim("Patient_ID"), delivered_at ORDER BY md5(concat_ws('|', """ + ", ".join(
+        f'"{c}"' for c in FEED_COLUMNS["patient_records"][0]) + """)) DESC) = 1),
+        c AS (SELECT *, row_number() OVER w AS place, concat_ws(',', """ + ", ".join(
+        f"CASE WHEN {c.lower()} IS DISTINCT FROM lag({c.lower()}) OVER w THEN '{c.lower()}' END" for c in FEED_COLUMNS["patient_records"][0][1:]) + """) AS changed
+          FROM r WINDOW w AS (PARTITION BY patient_id ORDER BY arrived))
+      SELECT patient_id, CAST(row_number() OVER w AS INTEGER) AS version_no, arrived AS valid_from, lead(arrived) OVER w AS valid_to,
+        CASE WHEN place > 1 THEN changed END AS changed_columns, patient_name, state, age, contact, email, address
+      FROM c WHERE place = 1 OR changed <> '' WINDOW w AS (PARTITION BY patient_id ORDER BY arrived)""",
     "audit_rejection_history": " UNION ALL ".join(
         f"SELECT TIMESTAMP '{day} {hour}:00:00' AS run_ts, * FROM ({_as_known(_S + ', ' + RULE_LOG, day)} "
         "SELECT rule_id, rule_name, source_table, count(*) AS rejection_count FROM log GROUP BY ALL)"

@@ -45,3 +45,21 @@ def merge_into_bronze(table: PartitionedTable, raw_rows: DataFrame, feed: Feed,
         return latest_per_key(found, feed.keys, ORDER_COLUMNS)
 
     table.update(bronze_rows(raw_rows, feed, ctx), latest, parts)
+
+
+def merge_counts(current: DataFrame | None, rows: DataFrame, feed: Feed) -> DataFrame:
+    """What merging ``rows`` (trimmed, several per key) into ``current`` changes,
+    as one row: rows of the batch, and how many of its keys are inserted,
+    changed or left as they are."""
+    order = F.struct(*ORDER_COLUMNS)
+    both = rows.select(*feed.keys, order.alias("order"), F.lit(1).alias("delivered"))
+    if current is not None:
+        both = both.unionByName(current.select(*feed.keys, order.alias("order"), F.lit(0).alias("delivered")))
+    per_key = both.groupBy(*feed.keys).agg(
+        F.sum("delivered").alias("delivered"), F.max("order").alias("after"), F.max(F.when(F.col("delivered") == 0, F.col("order"))).alias("before")
+    ).where("delivered > 0")
+    same = F.col("after.record_hash") == F.col("before.record_hash")
+    return per_key.agg(
+        F.coalesce(F.sum("delivered"), F.lit(0)).alias("batch_rows"), F.count_if(F.col("before").isNull()).alias("inserted_keys"),
+        F.count_if(~same).alias("changed_keys"), F.count_if(same).alias("unchanged_keys"),
+    )

@@ -24,8 +24,21 @@ from carelake.functions import digits_only, lower_trim, parse_date, parse_number
 from carelake.operators.quality import Rule, dq_clean, dq_rejections, rules_for
 
 
+_CARRIED = "_carried_"
+
+
+def carried(column: str) -> str:
+    """A name under which a bronze column passes through the standardizing functions."""
+    return _CARRIED + column
+
+
+def _carried_columns(bronze: DataFrame) -> list[str]:
+    return [c for c in bronze.columns if c.startswith(_CARRIED)]
+
+
 def standardize_patient(bronze: DataFrame, ctx: RunContext) -> DataFrame:
     return bronze.filter(F.col("patient_id").isNotNull()).select(
+        *_carried_columns(bronze),
         "patient_id",
         upper_trim(F.col("patient_name")).alias("patient_name"),
         upper_trim(F.col("sex")).alias("sex"),
@@ -43,6 +56,7 @@ def standardize_patient(bronze: DataFrame, ctx: RunContext) -> DataFrame:
 
 def standardize_appointment(bronze: DataFrame, ctx: RunContext) -> DataFrame:
     return bronze.filter(F.col("appointment_id").isNotNull()).select(
+        *_carried_columns(bronze),
         "appointment_id",
         "patient_id",
         "doctor_name",
@@ -58,6 +72,7 @@ def standardize_appointment(bronze: DataFrame, ctx: RunContext) -> DataFrame:
 
 def standardize_diagnosis(bronze: DataFrame, ctx: RunContext) -> DataFrame:
     return bronze.filter(F.col("diagnosis_code").isNotNull()).select(
+        *_carried_columns(bronze),
         "record_id",
         "patient_id",
         "doctor_name",
@@ -75,6 +90,7 @@ def standardize_diagnosis(bronze: DataFrame, ctx: RunContext) -> DataFrame:
 def standardize_medication(bronze: DataFrame, ctx: RunContext) -> DataFrame:
     end_date = parse_date(F.col("end_date"))
     return bronze.select(
+        *_carried_columns(bronze),
         "medication_id",
         "doctor_id",
         "patient_id",
@@ -97,6 +113,7 @@ def standardize_lab(bronze: DataFrame, ctx: RunContext) -> DataFrame:
     low = parse_number(F.col("normal_range_min"))
     high = parse_number(F.col("normal_range_max"))
     return bronze.select(
+        *_carried_columns(bronze),
         "serial_number",
         "patient_id",
         "doctor_s_id",
@@ -121,6 +138,7 @@ def standardize_billing(bronze: DataFrame, ctx: RunContext) -> DataFrame:
     cost = parse_number(F.col("treatment_cost"))
     coverage = parse_number(F.col("insurence_coverage"))
     return bronze.select(
+        *_carried_columns(bronze),
         "bill_id",
         "patient_id",
         "patient_name",
@@ -141,6 +159,7 @@ def standardize_patient_history(bronze: DataFrame, ctx: RunContext) -> DataFrame
     current = parse_date(F.col("current_visit_date"))
     prior = parse_date(F.col("prior_visit_date"))
     return bronze.select(
+        *_carried_columns(bronze),
         "appointment_id",
         "patient_id",
         "doctor_name",

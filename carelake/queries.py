@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from carelake import feeds
 from carelake.context import DEFAULT_CONTEXT, RunContext
 from carelake.operators.quality import load_rules
-from carelake.plans import audits, gold, reports, sharing, silver, timeline, views
+from carelake.plans import audits, gold, reconcile, reports, sharing, silver, timeline, views
 from carelake.plans.bronze import bronze_batch, bronze_rows
 from carelake.plans.layers import Layers
 from carelake.operators.upsert import upsert_by_key
 from carelake.sources.feed_tables import read_table
-from carelake.sources.store import TableStore, new_warehouse_root
+from carelake.sources.store import TableStore, new_warehouse_root, staged
 
 #: The stored table of each mart.
 MART_TABLES = {
@@ -561,6 +561,40 @@ def silver_documented_mappings(spark: SparkSession, data_dir: str, store: TableS
     return silver.documented_extras({name: store.read(name) for name in mapped})
 
 
+# Reconciliation --------------------------------------------------------------------------
+
+def patient_versions(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Write every earlier state of the patients' records with its validity period."""
+    lay = layers(spark, data_dir)
+    rows = bronze_rows(lay.raw(feeds.PATIENT), feeds.PATIENT, lay.ctx)
+    return stored(spark, {"patient_versions": reconcile.patient_versions(rows)}, store).read("patient_versions")
+
+
+def visit_billing_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits never billed and bills without a visit, per department and month."""
+    lay = layers(spark, data_dir)
+    return reconcile.visit_billing_match(lay.silver(feeds.APPOINTMENT), lay.silver(feeds.BILLING), lay.bronze(feeds.BILLING))
+
+
+def medication_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the past year's days with a running prescription, per patient and disease."""
+    lay = layers(spark, data_dir)
+    return reconcile.medication_coverage(lay.silver(feeds.MEDICATION), lay.ctx)
+
+
+def lineage_trace(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Write the rows that rules removed to quarantine tables, and account for every raw row per feed and load date."""
+    lay = layers(spark, data_dir)
+    store = store or TableStore(spark, new_warehouse_root(spark, "tables"))
+    traces = []
+    for feed in feeds.FEEDS:
+        bronze = staged(lay.bronze(feed), feed.bronze_table)
+        outcomes = reconcile.rule_outcomes(bronze, feed, lay.rules, lay.ctx)
+        store.replace(outcomes.where(F.size(reconcile.FAILED_RULES) > 0), f"quarantine_{feed.name}")
+        traces.append(reconcile.lineage_trace(lay.raw(feed), bronze, outcomes, feed))
+    return reduce(DataFrame.unionByName, traces)
+
+
 # SQL access ---------------------------------------------------------------------------
 
 # Marts, views and summary tables that SQL users query by name.

@@ -78,6 +78,15 @@ class PartitionedTable:
     def _partition(self, count: int) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(count)).cast("int")
 
+    def beside(self, batch: DataFrame) -> DataFrame | None:
+        """The rows of the partitions that hold keys of ``batch``, None for a table that doesn't exist yet."""
+        record = self._record()
+        if record is None:
+            return None
+        # At most one number per partition.
+        touched = [r[0] for r in batch.select(self._partition(record["partitions"])).distinct().collect()]
+        return self._read(self.path, record).where(F.col(PARTITION).isin(touched)).drop(PARTITION)
+
     def update(self, batch: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame], parts: Sequence[str] = ()) -> None:
         """Replace the partitions that hold keys of ``batch`` by ``merge(rows
         there, batch)``, which returns one row per key. ``merge`` gets None
@@ -85,12 +94,8 @@ class PartitionedTable:
         """
         record = self._record()
         count = record["partitions"] if record else self._new_partitions
-        current = None
-        if record:
-            touched = [r[0] for r in batch.select(self._partition(count)).distinct().collect()]  # at most one per partition
-            current = self._read(self.path, record).where(F.col(PARTITION).isin(touched)).drop(PARTITION)
-        # Keys are unique by now, so partitions are of even size however often a key was delivered.
-        merged = merge(current, batch).withColumn(PARTITION, self._partition(count)).repartition(PARTITION)
+        # Keys are unique once merged, so partitions are of even size however often a key was delivered.
+        merged = merge(self.beside(batch), batch).withColumn(PARTITION, self._partition(count)).repartition(PARTITION)
         staged = posixpath.join(self.path, _STAGED, uuid.uuid4().hex) if record else None
         # A new table has no readers yet, so its rows need not be written aside.
         merged.write.mode("overwrite").partitionBy(PARTITION).parquet(staged or self.path)

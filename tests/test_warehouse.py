@@ -13,7 +13,7 @@ from carelake import queries as Q
 from carelake.operators.numbering import number_rows
 from carelake.operators.quality import Rule
 from carelake.plans import audits, gold
-from carelake.plans.bronze import merge_into_bronze
+from carelake.plans.bronze import bronze_rows, merge_counts, merge_into_bronze
 from carelake.plans.raw import feed_to_raw
 from carelake.sources import partitions
 from carelake.sources.csv_feeds import read_csv_feed
@@ -176,3 +176,53 @@ def test_rollback_keeps_three_versions(spark, odd_dir):
         found = {r.version: r for r in rows if r.gold_table == mart}
         assert sorted(found) == [2, 3, 4] and [v for v, r in found.items() if r.is_current] == [4]
         assert (found[4].row_count, found[4].last_updated) == (found[2].row_count, found[2].last_updated)
+
+
+def test_merge_counts(spark, tmp_path):
+    table = TableStore(spark, str(tmp_path)).partitioned("bronze_patient", feeds.PATIENT.keys)
+    landed = [(("P1", "Ann", 1), ("P2", "Bo", 1), (None, "nobody", 1)), (("P1", "Ann", 2), ("P1", "Ann", 2), (" P2", "Bob", 2), ("P3", "Cy", 2), (None, "older", 1))]
+    counts = []
+    for rows in (*landed, landed[-1]):
+        raw = patients(spark, rows)
+        batch = bronze_rows(raw, feeds.PATIENT, jobs.DEFAULT_CONTEXT)
+        counts.append(tuple(merge_counts(table.beside(batch), batch, feeds.PATIENT).first()))
+        merge_into_bronze(table, raw, feeds.PATIENT, jobs.DEFAULT_CONTEXT)
+    # Of the two rows without an id, which arrived together, the one with the greater hash stays.
+    kept = names(table)[None] == "nobody"
+    assert counts == [(3, 3, 0, 0), (5, 1, 1 + (not kept), 1 + kept), (5, 0, 0, 4)]
+
+
+def test_daily_merges_end_where_one_load_does(spark, odd_dir):
+    rows = jobs.bronze_daily_merges(spark, odd_dir).collect()
+    for feed in feeds.FEEDS:
+        merges = sorted((r for r in rows if r.bronze_table == feed.bronze_table), key=lambda r: r.delivery_date)
+        for before, after in zip(merges, merges[1:]):
+            assert after.row_count == before.row_count + after.inserted_keys
+        assert not merges or merges[-1].row_count == Q.layers(spark, odd_dir).bronze(feed).count()
+
+
+def test_repeating_a_run_changes_no_patient(spark, odd_dir, tmp_path):
+    store, master = TableStore(spark, str(tmp_path)), Q.layers(spark, odd_dir).gold_marts()["patient_master"]
+    store.replace(master.withColumn("gold_load_timestamp", F.timestamp_seconds(F.lit(1))), "patient_master")
+    changed = master.withColumn("age", F.when(F.col("patient_id") == "P000000000001", 1).otherwise(F.col("age")))
+    patient = master.where("patient_id = 'P000000000001'").count()
+    assert jobs.update_master(store, master).count() == 0
+    assert [(r.change, r.changed_columns) for r in jobs.update_master(store, changed).collect()] == [("CHANGED", "age")] * patient
+    # Unchanged patients keep the first load stamp.
+    assert store.read("patient_master").where(F.unix_micros("gold_load_timestamp") > 1_000_000).count() == patient
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "small_dir"])
+def test_every_raw_row_is_accounted_for(spark, request, tmp_path, folder):
+    data_dir, store = request.getfixturevalue(folder), TableStore(spark, str(tmp_path))
+    rows = Q.lineage_trace(spark, data_dir, store).collect()
+    lay = Q.layers(spark, data_dir)
+    rejected = {r.source_table for r in lay.rejection_log.select("source_table").distinct().collect()}
+    for feed in feeds.FEEDS:
+        own = [r for r in rows if r.feed == feed.source]
+        assert all(r.raw_rows == r.superseded + r.unkeyed + r.logged + r.unlogged + r.silver_rows and min(r[2:]) >= 0 for r in own)
+        assert sum(r.raw_rows for r in own) == lay.raw(feed).count()
+        assert sum(r.silver_rows for r in own) == lay.silver(feed).count()
+        quarantined = store.read(f"quarantine_{feed.name}")
+        assert quarantined.count() == sum(r.logged + r.unlogged for r in own)
+        assert (sum(r.logged for r in own) > 0) == (feed.silver_table in rejected)
