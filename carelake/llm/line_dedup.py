@@ -97,8 +97,9 @@ def dedup_lines(
 
     A line stays at its first place, by least ``doc_id`` and then position,
     and goes everywhere else. It goes altogether when a longer line, or an
-    equally long one that sorts before it, is within ``edits`` edits; of
-    lines that differ by a typo or a word, the longest thus stays. ``edits``
+    equally long one that sorts before it, is within ``edits`` edits and
+    stays itself; of lines that differ by a typo or a word, the longest thus
+    stays, and every line that goes has a near one that stays. ``edits``
     is a number for all lines of at least ``min_length`` characters, or pairs
     of a least length and the edits from there on. Shorter lines go only when
     they are equal to another one, and blank lines always stay.
@@ -138,7 +139,7 @@ def dedup_lines(
 
 
 def _nearly_repeated(lines: DataFrame, found: list[Band]) -> DataFrame:
-    """The lines (key, line) that a longer or earlier line is near to."""
+    """The lines (key, line) that are near to a longer or earlier line that stays."""
     lines = lines.where(F.length("line") >= found[0].least)
     own = staged(lines.select("key", F.explode(segments(F.col("line"), found)).alias("segment")), "segments")
     others = lines.select("key", F.explode(probes(F.col("line"), found)).alias("segment"))
@@ -148,15 +149,29 @@ def _nearly_repeated(lines: DataFrame, found: list[Band]) -> DataFrame:
     shared = staged(by_segment.where("own and low != high").select("segment"), "shared-segments")
     candidates = _matching(asked, "segment", shared).groupBy("key", "segment").agg(F.max("own").alias("own"))
     candidates = staged(candidates, "candidate-lines")
-    texts = _matching(lines, "key", candidates.select("key")).groupBy("key").agg(F.first("line").alias("line"))
-    both = candidates.join(texts, "key").withColumn("size", F.length("line"))
-    shorter = both.where("own").drop("own")
-    longer = both.select(F.col("segment").alias("probe"), F.col("line").alias("longer"), F.col("size").alias("longer_size"))
-    n, m = F.col("size"), F.col("longer_size")
-    edits = F.coalesce(*[F.when(n >= band.least, band.edits) for band in reversed(found)])
-    ahead = (m > n) | ((m == n) & (F.col("longer") < F.col("line")))
-    near = ahead & (m - n <= edits) & within_edits(F.col("line"), F.col("longer"), edits)
-    return shorter.join(longer, (F.col("segment") == F.col("probe")) & near, "left_semi").select("key", "line").distinct()
+    texts = staged(_matching(lines, "key", candidates.select("key")).groupBy("key").agg(F.first("line").alias("line")), "candidate-texts")
+
+    def behind(some: DataFrame, others: DataFrame) -> DataFrame:
+        """Those of ``some`` lines that are near to one of the ``others`` ahead of them."""
+        shorter = candidates.where("own").join(some, "key").withColumn("size", F.length("line"))
+        longer = candidates.join(others, "key").select(F.col("segment").alias("probe"), F.col("line").alias("longer"), F.length("line").alias("longer_size"))
+        n, m = F.col("size"), F.col("longer_size")
+        edits = F.coalesce(*[F.when(n >= band.least, band.edits) for band in reversed(found)])
+        ahead = (m > n) | ((m == n) & (F.col("longer") < F.col("line")))
+        near = ahead & (m - n <= edits) & within_edits(F.col("line"), F.col("longer"), edits)
+        return staged(shorter.join(longer, (F.col("segment") == F.col("probe")) & near, "left_semi").select("key", "line").distinct(), "lines-behind")
+
+    # A line with no near line ahead stays. Those near to it go, and no longer count against
+    # others, of which some may thus stay. Few lines are left after the first turn.
+    open_lines = behind(texts, texts)
+    kept, gone = texts.join(open_lines, "key", "left_anti"), open_lines.where("false")
+    while not open_lines.isEmpty():
+        near_kept = behind(open_lines, kept)
+        gone = gone.union(near_kept)
+        rest = staged(open_lines.join(near_kept, "key", "left_anti"), "open-lines")
+        open_lines = behind(rest, rest)
+        kept = rest.join(open_lines, "key", "left_anti")
+    return gone
 
 
 def _matching(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:

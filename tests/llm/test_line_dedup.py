@@ -20,11 +20,11 @@ def distance(a, b):
 def brute(rows, edits, least):
     """``edits`` is a function of a line's length."""
     lines = {line for _, t in rows for line in (t or "").split("\n") if len(line) >= least}
-    near = {
-        a for a in lines
-        if any(abs(len(a) - len(b)) <= edits(len(a)) and (len(b) > len(a) or (len(b) == len(a) and b < a)) and distance(a, b) <= edits(len(a)) for b in lines)
-    }
-    seen, out = set(near), {}
+    stay = []
+    for a in sorted(lines, key=lambda line: (-len(line), line)):
+        if not any(len(b) - len(a) <= edits(len(a)) and distance(a, b) <= edits(len(a)) for b in stay):
+            stay.append(a)
+    seen, out = lines - set(stay), {}
     for i, t in rows:
         if t is None:
             out[i] = None
@@ -74,6 +74,13 @@ def test_longer_lines_may_differ_by_a_word(spark):
     assert sorted([found[25], found[26]]) == ["", rows[26][1]]
 
 
+def test_a_chain_keeps_a_line_near_each_end(spark):
+    chain = ["a line of a chain" + "x" * n for n in range(4, 10)]
+    docs = spark.createDataFrame(list(enumerate(chain)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.dedup_lines(docs, F.col("doc_id"), edits=1, min_length=6).collect()}
+    assert [i for i, text in sorted(found.items()) if text] == [1, 3, 5]
+
+
 def test_short_repeated_lines_go(spark):
     docs = spark.createDataFrame([(1, "Share\n\nfirst"), (2, "Share\n\n \nShade\nfirst")], "doc_id long, text string")
     found = {r.doc_id: r.text for r in line_dedup.dedup_lines(docs, F.col("doc_id")).collect()}
