@@ -27,7 +27,8 @@ def number_rows(df: DataFrame, group: str, order: Sequence[Column], number: str,
     """
     previous = previous or {}
     before = F.struct(F.lit(True).alias("_is_row"), *[F.col(c).alias(new) for new, c in previous.items()])
-    sorted_rows = df.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    # Spark samples the rows to find even ranges; stored, they aren't computed twice for it.
+    sorted_rows = staged(df, "unnumbered").repartitionByRange(group, *order).sortWithinPartitions(group, *order)
     rows = staged(sorted_rows.select("*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_at")), "numbered")
     ends = rows.groupBy("_range").agg(F.array_distinct(F.array(F.min(group), F.max(group))).alias("ends"))
     ends = F.broadcast(ends.select("_range", F.explode("ends").alias(group)))

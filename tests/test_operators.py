@@ -194,11 +194,12 @@ def test_documented_mappings(spark):
     out = {r.bill_id: r for r in silver.documented_mappings(bills, feeds.BILLING).collect()}
     assert (out["B1"].payment_status, out["B1"].insurance_number, out["B1"].insurance_provider) == ("PAID", "INS-1", "Acme")
     assert out["B2"].payment_status is None
-    labs = spark.createDataFrame([("L1", "DR1", "yes"), ("L2", "DR2", "N"), ("L3", None, "maybe")],
+    # As for kept appointments, only the exact text "y" counts.
+    labs = spark.createDataFrame([("L1", "DR1", "y"), ("L2", "DR2", "Y"), ("L3", None, "yes"), ("L4", "DR4", None)],
                                  "serial_number string, doctor_s_id string, collect_report_y_n string")
     got = {r.serial_number: (r.doctors_id, r.collect_report_flag)
            for r in silver.documented_mappings(labs, feeds.LAB).collect()}
-    assert got == {"L1": ("DR1", True), "L2": ("DR2", False), "L3": (None, None)}
+    assert got == {"L1": ("DR1", True), "L2": ("DR2", False), "L3": (None, False), "L4": ("DR4", False)}
     diags = spark.createDataFrame([("R1", "01"), ("R2", "x"), ("R3", None)], "record_id string, rank string")
     ranks = {r.record_id: r.rank for r in silver.documented_mappings(diags, feeds.DIAGNOSIS).collect()}
     assert ranks == {"R1": 1, "R2": None, "R3": None}
