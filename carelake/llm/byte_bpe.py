@@ -26,7 +26,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 _KEYS_PER_BUCKET = 2
 _MERGED_KEPT = 600_000
-_BYTES_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 4 << 20
 _MAX_TOKENS = 2_000_000
 _MASK = (1 << 64) - 1
 _STEP, _SPREAD = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
