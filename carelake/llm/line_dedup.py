@@ -28,6 +28,9 @@ from carelake.llm.shared import packed, staged, unpacked
 SEPARATOR = "\n"
 #: Edits that lines may be apart, from a least length on: a typo in short lines, a changed word in longer ones.
 EDITS = ((20, 1), (40, 4), (80, 8))
+#: Bytes of a character while segments are cut, and the type of the places where they are.
+WIDTH = 4
+PLACES = "array<struct<id:int,start:int,size:int>>"
 #: 64-bit words in the bitmaps that are broadcast to leave out keys without a match.
 BITMAP_WORDS = 1 << 18
 SEGMENT_BITMAP_WORDS = 1 << 20
@@ -53,36 +56,39 @@ def bands(edits: tuple[tuple[int, int], ...]) -> list[Band]:
     return out
 
 
-def _keys(line: Column, number: int, band: Band, shifted: bool) -> Column:
-    """The keys of a line's segments at their places, or of the substrings beside these places."""
+def _places(number: int, band: Band, shifted: bool) -> Column:
+    """Where a band's segments lie in a line, or the substrings beside these places: a segment's id, first byte and number of bytes."""
     places = [
-        F.struct(F.lit(i).alias("i"), F.lit(i * band.size + shift + 1).alias("start"))
+        F.struct(F.lit(number * 1000 + i).alias("id"), F.lit(WIDTH * (i * band.size + shift) + 1).alias("start"), F.lit(WIDTH * band.size).alias("size"))
         for i in range(band.edits + 1)
         for shift in range(-min(i, band.edits - i), i + 1)
         if (shift != 0) == shifted
     ]
-    if not places:
-        return F.array().cast("array<bigint>")
-    return F.transform(F.array(*places), lambda p: F.xxhash64(F.lit(number), p["i"], F.substring(line, p["start"], F.lit(band.size))))
+    return F.array(*places) if places else F.array().cast(PLACES)
 
 
-def _by_band(keys: list[tuple[Column, Column]]) -> Column:
-    none = F.array().cast("array<bigint>")
-    return F.concat(*[F.when(condition, value).otherwise(none) for condition, value in keys])
+def _keyed(lines: DataFrame, places: list[tuple[Column, Column]]) -> DataFrame:
+    """The keys (key, segment) of lines at the places whose condition on the line's length ``n`` holds."""
+    none = F.array().cast(PLACES)
+    # Characters of equal width: a substring is then cut out without counting the characters before it.
+    wide = lines.select("key", F.encode("line", "UTF-32").alias("characters"), F.length("line").alias("n"))
+    chosen = F.concat(*[F.when(condition, value).otherwise(none) for condition, value in places])
+    cut = wide.select("key", "characters", F.explode(chosen).alias("p"))
+    return cut.select("key", F.xxhash64("p.id", F.substring("characters", F.col("p.start"), F.col("p.size"))).alias("segment"))
 
 
-def segments(line: Column, found: list[Band]) -> Column:
+def segments(lines: DataFrame, found: list[Band]) -> DataFrame:
     """The keys under which others find a line."""
-    n = F.length(line)
-    return _by_band([((n >= b.least) & (n < b.end), _keys(line, i, b, False)) for i, b in enumerate(found)])
+    n = F.col("n")
+    return _keyed(lines, [((n >= b.least) & (n < b.end), _places(i, b, False)) for i, b in enumerate(found)])
 
 
-def probes(line: Column, found: list[Band]) -> Column:
+def probes(lines: DataFrame, found: list[Band]) -> DataFrame:
     """The keys, besides its ``segments``, under which a line finds others of equal or lesser length."""
-    n = F.length(line)
-    beside = [((n >= b.least) & (n < b.end + b.edits), _keys(line, i, b, True)) for i, b in enumerate(found)]
-    below = [((n >= b.end) & (n < b.end + b.edits), _keys(line, i, b, False)) for i, b in enumerate(found)]
-    return _by_band(beside + below)
+    n = F.col("n")
+    beside = [((n >= b.least) & (n < b.end + b.edits), _places(i, b, True)) for i, b in enumerate(found) if b.edits]
+    below = [((n >= b.end) & (n < b.end + b.edits), _places(i, b, False)) for i, b in enumerate(found)]
+    return _keyed(lines, beside + below)
 
 
 def within_edits(a: Column, b: Column, edits: int | Column) -> Column:
@@ -141,9 +147,8 @@ def dedup_lines(
 def _nearly_repeated(lines: DataFrame, found: list[Band]) -> DataFrame:
     """The lines (key, line) that are near to a longer or earlier line that stays."""
     lines = lines.where(F.length("line") >= found[0].least)
-    own = staged(lines.select("key", F.explode(segments(F.col("line"), found)).alias("segment")), "segments")
-    others = lines.select("key", F.explode(probes(F.col("line"), found)).alias("segment"))
-    others = staged(_likely(others, "segment", own, SEGMENT_BITMAP_WORDS), "probes")
+    own = segments(lines, found)
+    others = staged(_likely(probes(lines, found), "segment", own, SEGMENT_BITMAP_WORDS), "probes")
     asked = own.withColumn("own", F.lit(True)).union(others.withColumn("own", F.lit(False)))
     by_segment = asked.groupBy("segment").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.max("own").alias("own"))
     shared = staged(by_segment.where("own and low != high").select("segment"), "shared-segments")
@@ -151,15 +156,21 @@ def _nearly_repeated(lines: DataFrame, found: list[Band]) -> DataFrame:
     candidates = staged(candidates, "candidate-lines")
     texts = staged(_matching(lines, "key", candidates.select("key")).groupBy("key").agg(F.first("line").alias("line")), "candidate-texts")
 
+    # Lines that share a segment meet only if their lengths do: in a span of lengths, or in two neighbouring ones.
+    most = max(band.edits for band in found)
+    span = most + 1
+
     def behind(some: DataFrame, others: DataFrame) -> DataFrame:
         """Those of ``some`` lines that are near to one of the ``others`` ahead of them."""
-        shorter = candidates.where("own").join(some, "key").withColumn("size", F.length("line"))
+        shorter = candidates.where("own").join(some, "key").withColumn("size", F.length("line")).withColumn("near_size", F.floor(F.col("size") / span))
         longer = candidates.join(others, "key").select(F.col("segment").alias("probe"), F.col("line").alias("longer"), F.length("line").alias("longer_size"))
+        spans = F.array_distinct(F.transform(F.array(F.col("longer_size"), F.col("longer_size") - most), lambda size: F.floor(size / span)))
+        longer = longer.withColumn("span", F.explode(spans))
         n, m = F.col("size"), F.col("longer_size")
         edits = F.coalesce(*[F.when(n >= band.least, band.edits) for band in reversed(found)])
         ahead = (m > n) | ((m == n) & (F.col("longer") < F.col("line")))
         near = ahead & (m - n <= edits) & within_edits(F.col("line"), F.col("longer"), edits)
-        return staged(shorter.join(longer, (F.col("segment") == F.col("probe")) & near, "left_semi").select("key", "line").distinct(), "lines-behind")
+        return staged(shorter.join(longer, (F.col("segment") == F.col("probe")) & (F.col("near_size") == F.col("span")) & near, "left_semi").select("key", "line").distinct(), "lines-behind")
 
     # A line with no near line ahead stays. Those near to it go, and no longer count against
     # others, of which some may thus stay. Few lines are left after the first turn.
