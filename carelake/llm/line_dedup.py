@@ -12,8 +12,9 @@ lengths fall into bands, and a line also probes the band below if lines there
 can be near it.
 
 Only built-in column functions are used. The segments are compared by hash, and
-only lines that share one with another line are shuffled as text. Verification
-is the condition of a semi join, so no pair of lines is ever a row.
+only lines that share one with another line of near length and letters are
+shuffled as text. Verification is the condition of a semi join, so no pair of
+lines is ever a row.
 """
 
 from __future__ import annotations
@@ -31,9 +32,11 @@ EDITS = ((20, 1), (40, 4), (80, 8))
 #: Bytes of a character while segments are cut, and the type of the places where they are.
 WIDTH = 4
 PLACES = "array<struct<id:int,start:int,size:int>>"
+#: Characters that are counted to tell lines apart before their texts are compared.
+LETTERS = " etaoinsrhldcu"
 #: 64-bit words in the bitmaps that are broadcast to leave out keys without a match.
 BITMAP_WORDS = 1 << 18
-SEGMENT_BITMAP_WORDS = 1 << 20
+SEGMENT_BITMAP_WORDS = 1 << 21
 
 
 class Band(NamedTuple):
@@ -144,6 +147,17 @@ def dedup_lines(
     return unpacked(joined, docs.columns, **{text: F.when(F.col("gone").isNull(), whole).otherwise(shorter)})
 
 
+def letter_counts(line: Column) -> Column:
+    """How often a line has each of some frequent letters, and how many other characters it has."""
+    counts = [F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit(""))) for letter in LETTERS]
+    return F.array(*counts, F.length(line) - sum(counts))
+
+
+def may_be_near(counts: Column, longer: Column, edits: Column) -> Column:
+    """Whether two lines can be within ``edits`` edits by their letter counts: an edit adds at most one letter."""
+    return sum(F.greatest(F.get(longer, i) - F.get(counts, i), F.lit(0)) for i in range(len(LETTERS) + 1)) <= edits
+
+
 def _nearly_repeated(lines: DataFrame, found: list[Band]) -> DataFrame:
     """The lines (key, line) that are near to a longer or earlier line that stays."""
     lines = lines.where(F.length("line") >= found[0].least)
@@ -152,25 +166,17 @@ def _nearly_repeated(lines: DataFrame, found: list[Band]) -> DataFrame:
     asked = own.withColumn("own", F.lit(True)).union(others.withColumn("own", F.lit(False)))
     by_segment = asked.groupBy("segment").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.max("own").alias("own"))
     shared = staged(by_segment.where("own and low != high").select("segment"), "shared-segments")
-    candidates = _matching(asked, "segment", shared).groupBy("key", "segment").agg(F.max("own").alias("own"))
-    candidates = staged(candidates, "candidate-lines")
-    texts = staged(_matching(lines, "key", candidates.select("key")).groupBy("key").agg(F.first("line").alias("line")), "candidate-texts")
-
-    # Lines that share a segment meet only if their lengths do: in a span of lengths, or in two neighbouring ones.
-    most = max(band.edits for band in found)
-    span = most + 1
+    sharing = staged(_matching(asked, "segment", shared).groupBy("key", "segment").agg(F.max("own").alias("own")), "sharing-lines")
+    candidates = _possible(lines, sharing, found)
+    texts = staged(_matching(lines, "key", candidates).groupBy("key").agg(F.first("line").alias("line")), "candidate-texts")
 
     def behind(some: DataFrame, others: DataFrame) -> DataFrame:
         """Those of ``some`` lines that are near to one of the ``others`` ahead of them."""
-        shorter = candidates.where("own").join(some, "key").withColumn("size", F.length("line")).withColumn("near_size", F.floor(F.col("size") / span))
-        longer = candidates.join(others, "key").select(F.col("segment").alias("probe"), F.col("line").alias("longer"), F.length("line").alias("longer_size"))
-        spans = F.array_distinct(F.transform(F.array(F.col("longer_size"), F.col("longer_size") - most), lambda size: F.floor(size / span)))
-        longer = longer.withColumn("span", F.explode(spans))
-        n, m = F.col("size"), F.col("longer_size")
-        edits = F.coalesce(*[F.when(n >= band.least, band.edits) for band in reversed(found)])
-        ahead = (m > n) | ((m == n) & (F.col("longer") < F.col("line")))
-        near = ahead & (m - n <= edits) & within_edits(F.col("line"), F.col("longer"), edits)
-        return staged(shorter.join(longer, (F.col("segment") == F.col("probe")) & (F.col("near_size") == F.col("span")) & near, "left_semi").select("key", "line").distinct(), "lines-behind")
+        shorter = _shorter(candidates.join(some.withColumn("n", F.length("line")), "key"), found)
+        longer = _longer(candidates.join(others.withColumn("n", F.length("line")), "key"), found, "line")
+        ahead = (F.col("longer_n") > F.col("n")) | ((F.col("longer_n") == F.col("n")) & (F.col("longer_line") < F.col("line")))
+        near = ahead & (F.col("longer_n") - F.col("n") <= F.col("edits")) & within_edits(F.col("line"), F.col("longer_line"), F.col("edits"))
+        return staged(shorter.join(longer, _meet() & near, "left_semi").select("key", "line").distinct(), "lines-behind")
 
     # A line with no near line ahead stays. Those near to it go, and no longer count against
     # others, of which some may thus stay. Few lines are left after the first turn.
@@ -185,6 +191,44 @@ def _nearly_repeated(lines: DataFrame, found: list[Band]) -> DataFrame:
     return gone
 
 
+def _possible(lines: DataFrame, sharing: DataFrame, found: list[Band]) -> DataFrame:
+    """The rows of lines (key, segment, own) that share a segment with a line to which they can be near by length and letters.
+
+    Chance matches of a segment end here, before any text is shuffled.
+    """
+    counts = lines.select("key", F.length("line").alias("n"), letter_counts(F.col("line")).alias("counts"))
+    counts = _matching(counts, "key", sharing).groupBy("key").agg(F.first("n").alias("n"), F.first("counts").alias("counts"))
+    counted = staged(sharing.join(counts, "key"), "letter-counts")
+    shorter, longer = _shorter(counted, found), _longer(counted, found, "key", "counts", "own")
+    size = F.col("longer_n") - F.col("n")
+    possible = _meet() & (F.col("key") != F.col("longer_key")) & size.between(0, F.col("edits")) & may_be_near(F.col("counts"), F.col("longer_counts"), F.col("edits"))
+    behind = shorter.join(longer, possible, "left_semi").select("key", "segment", "own")
+    ahead = longer.join(shorter, possible, "left_semi").select("longer_key", "longer_segment", "longer_own")
+    return staged(behind.union(ahead).distinct(), "candidate-lines")
+
+
+def _meet() -> Column:
+    """Lines that share a segment meet only if their lengths do: in a span of lengths, or in two neighbouring ones."""
+    return (F.col("segment") == F.col("longer_segment")) & (F.col("span") == F.col("longer_span"))
+
+
+def _shorter(rows: DataFrame, found: list[Band]) -> DataFrame:
+    """Lines of length ``n`` under their own segments, with their span of lengths and the edits that they may have."""
+    edits = F.coalesce(*[F.when(F.col("n") >= band.least, band.edits) for band in reversed(found)])
+    return rows.where("own").withColumns({"span": F.floor(F.col("n") / _span(found)), "edits": edits})
+
+
+def _longer(rows: DataFrame, found: list[Band], *columns: str) -> DataFrame:
+    """Lines of length ``n`` under each span in which a shorter near line can be; all columns are named ``longer_``."""
+    span = _span(found)
+    spans = F.array_distinct(F.array(F.floor(F.col("n") / span), F.floor((F.col("n") - span + 1) / span)))
+    return rows.select(*[F.col(c).alias(f"longer_{c}") for c in ("segment", "n", *columns)], F.explode(spans).alias("longer_span"))
+
+
+def _span(found: list[Band]) -> int:
+    return max(band.edits for band in found) + 1
+
+
 def _matching(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """The rows whose key, a hash, is among the ``wanted`` ones; most others are left out before the shuffle."""
     # An inner join: Spark would move a semi join below the bitmap, and so shuffle all rows.
