@@ -19,6 +19,7 @@ lines is ever a row.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -35,8 +36,10 @@ PLACES = "array<struct<id:int,start:int,size:int>>"
 #: Characters that are counted to tell lines apart before their texts are compared.
 LETTERS = " etaoinsrhldcu"
 #: 64-bit words in the bitmaps that are broadcast to leave out keys without a match.
-BITMAP_WORDS = 1 << 18
-SEGMENT_BITMAP_WORDS = 1 << 21
+BITMAP_WORDS = 1 << 19
+SEGMENT_BITMAP_WORDS = 1 << 20
+#: Segments are probed in so many turns, each with a bitmap of its own.
+TURNS = 3
 
 
 class Band(NamedTuple):
@@ -59,11 +62,12 @@ def bands(edits: tuple[tuple[int, int], ...]) -> list[Band]:
     return out
 
 
-def _places(number: int, band: Band, shifted: bool) -> Column:
+def _places(number: int, band: Band, shifted: bool, turns: range) -> Column:
     """Where a band's segments lie in a line, or the substrings beside these places: a segment's id, first byte and number of bytes."""
     places = [
         F.struct(F.lit(number * 1000 + i).alias("id"), F.lit(WIDTH * (i * band.size + shift) + 1).alias("start"), F.lit(WIDTH * band.size).alias("size"))
         for i in range(band.edits + 1)
+        if i % TURNS in turns
         for shift in range(-min(i, band.edits - i), i + 1)
         if (shift != 0) == shifted
     ]
@@ -80,17 +84,17 @@ def _keyed(lines: DataFrame, places: list[tuple[Column, Column]]) -> DataFrame:
     return cut.select("key", F.xxhash64("p.id", F.substring("characters", F.col("p.start"), F.col("p.size"))).alias("segment"))
 
 
-def segments(lines: DataFrame, found: list[Band]) -> DataFrame:
-    """The keys under which others find a line."""
+def segments(lines: DataFrame, found: list[Band], turns: range = range(TURNS)) -> DataFrame:
+    """The keys under which others find a line, for the segments of some turns."""
     n = F.col("n")
-    return _keyed(lines, [((n >= b.least) & (n < b.end), _places(i, b, False)) for i, b in enumerate(found)])
+    return _keyed(lines, [((n >= b.least) & (n < b.end), _places(i, b, False, turns)) for i, b in enumerate(found)])
 
 
-def probes(lines: DataFrame, found: list[Band]) -> DataFrame:
+def probes(lines: DataFrame, found: list[Band], turns: range = range(TURNS)) -> DataFrame:
     """The keys, besides its ``segments``, under which a line finds others of equal or lesser length."""
     n = F.col("n")
-    beside = [((n >= b.least) & (n < b.end + b.edits), _places(i, b, True)) for i, b in enumerate(found) if b.edits]
-    below = [((n >= b.end) & (n < b.end + b.edits), _places(i, b, False)) for i, b in enumerate(found)]
+    beside = [((n >= b.least) & (n < b.end + b.edits), _places(i, b, True, turns)) for i, b in enumerate(found) if b.edits]
+    below = [((n >= b.end) & (n < b.end + b.edits), _places(i, b, False, turns)) for i, b in enumerate(found)]
     return _keyed(lines, beside + below)
 
 
@@ -147,22 +151,29 @@ def dedup_lines(
     return unpacked(joined, docs.columns, **{text: F.when(F.col("gone").isNull(), whole).otherwise(shorter)})
 
 
-def letter_counts(line: Column) -> Column:
-    """How often a line has each of some frequent letters, and how many other characters it has."""
+def letter_counts(line: Column) -> tuple[Column, Column]:
+    """How often a line has each of some frequent letters, and how many other characters it has: 8 bits each, up to 255."""
     counts = [F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit(""))) for letter in LETTERS]
-    return F.array(*counts, F.length(line) - sum(counts))
+    parts = [F.least(n, F.lit(255)).cast("long") for n in [*counts, F.length(line) - sum(counts)]]
+    low, high = [reduce(Column.bitwiseOR, [F.shiftleft(n, 8 * i) for i, n in enumerate(half)]) for half in (parts[:8], parts[8:])]
+    return low, high
 
 
-def may_be_near(counts: Column, longer: Column, edits: Column) -> Column:
+def may_be_near(counts: list[Column], longer: list[Column], edits: Column) -> Column:
     """Whether two lines can be within ``edits`` edits by their letter counts: an edit adds at most one letter."""
-    return sum(F.greatest(F.get(longer, i) - F.get(counts, i), F.lit(0)) for i in range(len(LETTERS) + 1)) <= edits
+
+    def count(packed: Column, i: int) -> Column:
+        return F.shiftright(packed, 8 * i).bitwiseAND(F.lit(255))
+
+    return sum(F.greatest(count(b, i) - count(a, i), F.lit(0)) for a, b in zip(counts, longer) for i in range(8)) <= edits
 
 
 def _nearly_repeated(lines: DataFrame, found: list[Band]) -> DataFrame:
     """The lines (key, line) that are near to a longer or earlier line that stays."""
     lines = lines.where(F.length("line") >= found[0].least)
     own = segments(lines, found)
-    others = staged(_likely(probes(lines, found), "segment", own, SEGMENT_BITMAP_WORDS), "probes")
+    by_turn = [(probes(lines, found, turns), segments(lines, found, turns)) for turns in (range(i, i + 1) for i in range(TURNS))]
+    others = reduce(DataFrame.union, [staged(_likely(asking, "segment", wanted, SEGMENT_BITMAP_WORDS), "probes") for asking, wanted in by_turn])
     asked = own.withColumn("own", F.lit(True)).union(others.withColumn("own", F.lit(False)))
     by_segment = asked.groupBy("segment").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.max("own").alias("own"))
     shared = staged(by_segment.where("own and low != high").select("segment"), "shared-segments")
@@ -194,16 +205,19 @@ def _nearly_repeated(lines: DataFrame, found: list[Band]) -> DataFrame:
 def _possible(lines: DataFrame, sharing: DataFrame, found: list[Band]) -> DataFrame:
     """The rows of lines (key, segment, own) that share a segment with a line to which they can be near by length and letters.
 
-    Chance matches of a segment end here, before any text is shuffled.
+    Chance matches of a segment end here, before any text is shuffled. In the
+    result, ``own`` rows are those that can be near to a line ahead of them.
     """
-    counts = lines.select("key", F.length("line").alias("n"), letter_counts(F.col("line")).alias("counts"))
-    counts = _matching(counts, "key", sharing).groupBy("key").agg(F.first("n").alias("n"), F.first("counts").alias("counts"))
+    low, high = letter_counts(F.col("line"))
+    counts = lines.select("key", F.length("line").alias("n"), low.alias("low"), high.alias("high"))
+    counts = _matching(counts, "key", sharing).groupBy("key").agg(*[F.first(c).alias(c) for c in ("n", "low", "high")])
     counted = staged(sharing.join(counts, "key"), "letter-counts")
-    shorter, longer = _shorter(counted, found), _longer(counted, found, "key", "counts", "own")
+    shorter, longer = _shorter(counted, found), _longer(counted, found, "key", "low", "high")
     size = F.col("longer_n") - F.col("n")
-    possible = _meet() & (F.col("key") != F.col("longer_key")) & size.between(0, F.col("edits")) & may_be_near(F.col("counts"), F.col("longer_counts"), F.col("edits"))
+    letters = may_be_near([F.col("low"), F.col("high")], [F.col("longer_low"), F.col("longer_high")], F.col("edits"))
+    possible = _meet() & (F.col("key") != F.col("longer_key")) & size.between(0, F.col("edits")) & letters
     behind = shorter.join(longer, possible, "left_semi").select("key", "segment", "own")
-    ahead = longer.join(shorter, possible, "left_semi").select("longer_key", "longer_segment", "longer_own")
+    ahead = longer.join(shorter, possible, "left_semi").select("longer_key", "longer_segment", F.lit(False))
     return staged(behind.union(ahead).distinct(), "candidate-lines")
 
 
