@@ -56,6 +56,32 @@ def test_one_key_leaves_other_partitions_alone(spark, tmp_path):
     assert table.merged_parts() == {"a", "b"}
 
 
+def test_merged_rows_are_written_where_they_were_grouped(spark, tmp_path, monkeypatch):
+    plans, place = [], partitions.PartitionedTable._placed
+
+    def placed(*given):
+        plans.append(place(*given))
+        return plans[-1]
+
+    monkeypatch.setattr(partitions.PartitionedTable, "_placed", placed)
+    table = TableStore(spark, str(tmp_path)).partitioned("bronze_patient", feeds.PATIENT.keys)
+    for day in (1, 2):
+        merge_into_bronze(table, patients(spark, [(f"P{i}", str(day), day) for i in range(day, 60)]), feeds.PATIENT, jobs.DEFAULT_CONTEXT)
+    for plan in plans:
+        assert plan._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    folders = [os.path.dirname(f) for f in data_files(tmp_path)]
+    assert len(folders) == len(set(folders)) > 2
+    assert names(table) == {"P1": "1"} | {f"P{i}": "2" for i in range(2, 60)}
+
+
+def test_a_table_with_other_partitions_is_updated(spark, tmp_path):
+    table = partitions.PartitionedTable(spark, f"{tmp_path}/t", feeds.PATIENT.keys, partitions=3)
+    for day in (1, 2):
+        merge_into_bronze(table, patients(spark, [(f"P{i}", str(day), day) for i in range(day, 60)]), feeds.PATIENT, jobs.DEFAULT_CONTEXT)
+    assert len({os.path.dirname(f) for f in data_files(tmp_path)}) == len(data_files(tmp_path)) == 3
+    assert names(table) == {"P1": "1"} | {f"P{i}": "2" for i in range(2, 60)}
+
+
 @pytest.mark.parametrize("stopped_at", ["staging", "replacing"])
 def test_a_stopped_merge_is_repaired(spark, tmp_path, monkeypatch, stopped_at):
     table = TableStore(spark, str(tmp_path)).partitioned("bronze_patient", feeds.PATIENT.keys)
