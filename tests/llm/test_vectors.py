@@ -58,6 +58,14 @@ def test_weak_terms_are_not_traversed():
     assert len(postings.traversed) < 40
 
 
+@pytest.mark.parametrize("find", [max_score.top_products, nearest.nearest_neighbours])
+def test_no_side_of_a_search_is_broadcast(spark, find):
+    t = table(spark, [(i, [float(i % 7), float(i % 11)]) for i in range(60)])
+    found = find(t, t, k=3, shard_rows=20, block_rows=30)
+    assert found.count() == 180
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString() and "Join" not in found._jdf.queryExecution().analyzed().toString()
+
+
 def test_neighbours_reach_recall(spark):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(10, 32))
