@@ -66,6 +66,16 @@ def test_no_side_of_a_search_is_broadcast(spark, find):
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString() and "Join" not in found._jdf.queryExecution().analyzed().toString()
 
 
+def test_walks_find_neighbours_across_clusters():
+    draw = np.random.default_rng(8)
+    # Clusters far apart, each larger than the candidates for a link.
+    m = 50 * draw.normal(size=(12, 16))[np.arange(3000) % 12] + draw.normal(size=(3000, 16))
+    graph = nearest.Graph.build(m)
+    found = graph.nearest(m[::30], 64)
+    best = np.argsort(((m[::30, None] - m) ** 2).sum(axis=2), axis=1)[:, :10]
+    assert sum(len(set(a) & set(b)) for a, b in zip(found.tolist(), best.tolist())) >= 0.95 * 1000
+
+
 def test_neighbours_reach_recall(spark):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(10, 32))
