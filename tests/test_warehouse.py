@@ -82,6 +82,40 @@ def test_a_table_with_other_partitions_is_updated(spark, tmp_path):
     assert names(table) == {"P1": "1"} | {f"P{i}": "2" for i in range(2, 60)}
 
 
+def test_a_small_batch_shuffles_only_its_keys(spark, tmp_path):
+    table = TableStore(spark, str(tmp_path)).partitioned("bronze_patient", feeds.PATIENT.keys)
+    merge_into_bronze(table, patients(spark, [(f"P{i}", "old", 1) for i in range(200)] + [(None, "old", 1)]), feeds.PATIENT, jobs.DEFAULT_CONTEXT)
+    expected = {f"P{i}": "old" for i in range(200)} | {None: "old"}
+    for day in range(2, 2 + partitions.SMALL_MERGES + 1):
+        batch = patients(spark, [(f"P{day}", "new", day), (None, f"new {day}", day), (f"Q{day}", "new", day)])
+        beside = table.beside(batch).count()
+        assert beside == 2 if day < 2 + partitions.SMALL_MERGES else beside > 2
+        merge_into_bronze(table, batch, feeds.PATIENT, jobs.DEFAULT_CONTEXT)
+        expected |= {f"P{day}": "new", None: f"new {day}", f"Q{day}": "new"}
+        assert table.read().count() == len(expected) and names(table) == expected
+
+
+@pytest.mark.parametrize("run", ["this", "another"])
+def test_a_half_moved_merge_is_finished(spark, tmp_path, monkeypatch, run):
+    table, moves, move = TableStore(spark, str(tmp_path)).partitioned("bronze_patient", feeds.PATIENT.keys), [], partitions.move
+
+    def stopping(*given):
+        moves.append(given)
+        if len(moves) == 4:  # one folder is swapped, the next one only taken away
+            raise KeyboardInterrupt
+        move(*given)
+
+    merge_into_bronze(table, patients(spark, [(f"P{i}", "old", 1) for i in range(40)]), feeds.PATIENT, jobs.DEFAULT_CONTEXT)
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(partitions, "move", stopping)
+        merge_into_bronze(table, patients(spark, [(f"P{i}", "new", 2) for i in range(40)]), feeds.PATIENT, jobs.DEFAULT_CONTEXT)
+    if run == "another":
+        monkeypatch.setattr(partitions, "_RUN", "another")
+    assert names(table) == {f"P{i}": "new" for i in range(40)}
+    merge_into_bronze(table, patients(spark, [("P1", "newer", 3)]), feeds.PATIENT, jobs.DEFAULT_CONTEXT)
+    assert names(table) == {f"P{i}": "newer" if i == 1 else "new" for i in range(40)}
+
+
 @pytest.mark.parametrize("stopped_at", ["staging", "replacing"])
 def test_a_stopped_merge_is_repaired(spark, tmp_path, monkeypatch, stopped_at):
     table = TableStore(spark, str(tmp_path)).partitioned("bronze_patient", feeds.PATIENT.keys)
