@@ -111,3 +111,11 @@ def test_odd_rows(spark, odd_dir):
     assert line_dedup.dedup_lines(docs.where("false"), F.col("doc_id")).count() == 0
     documents = spark.read.parquet(f"{odd_dir}/documents.parquet")
     assert queries.document_lines(spark, odd_dir).count() == documents.count()
+
+
+def test_short_segments_lie_in_narrow_bands():
+    bands = line_dedup.bands(line_dedup.EDITS)
+    assert bands[0].least == 20 and all(a.end == b.least for a, b in zip(bands, bands[1:]))
+    # A line looks for near lines in its band and the one before only.
+    assert all(b.end - b.least > b.edits for b in bands)
+    assert all(b.end <= 1.5 * b.least for b in bands if b.size < line_dedup.CHANCE_SIZE)
