@@ -95,6 +95,16 @@ def test_a_small_batch_shuffles_only_its_keys(spark, tmp_path):
         assert table.read().count() == len(expected) and names(table) == expected
 
 
+def test_a_large_batch_leaves_most_other_rows_unshuffled(spark, tmp_path):
+    table = TableStore(spark, str(tmp_path)).partitioned("bronze_patient", feeds.PATIENT.keys)
+    merge_into_bronze(table, patients(spark, [(f"P{i}", "old", 1) for i in range(400)] + [(None, "old", 1)]), feeds.PATIENT, jobs.DEFAULT_CONTEXT)
+    batch = patients(spark, [(f"P{i}", "new", 2) for i in range(350, 550)] + [(None, "new", 2)])
+    assert 51 <= table.beside(batch).count() < 150
+    merge_into_bronze(table, batch, feeds.PATIENT, jobs.DEFAULT_CONTEXT)
+    assert table.read().count() == 551
+    assert names(table) == {f"P{i}": "old" for i in range(350)} | {f"P{i}": "new" for i in range(350, 550)} | {None: "new"}
+
+
 @pytest.mark.parametrize("run", ["this", "another"])
 def test_a_half_moved_merge_is_finished(spark, tmp_path, monkeypatch, run):
     table, moves, move = TableStore(spark, str(tmp_path)).partitioned("bronze_patient", feeds.PATIENT.keys), [], partitions.move
