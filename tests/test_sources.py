@@ -1,6 +1,7 @@
 """CSV landing and the table store. The files and patients are made up for
 the tests."""
 
+import gzip
 import os
 
 from carelake.operators.lineage import normalize_headers
@@ -42,6 +43,12 @@ def test_csv_feed_keeps_text_and_delivery(spark, tmp_path):
     assert "payment_mode_upi_cash" in raw.columns and raw.count() == 3
 
 
+def test_compressed_csv_feed(spark, tmp_path):
+    (tmp_path / "Patient_records_20240101.csv.gz").write_bytes(gzip.compress(CSV_DAY1.encode()))
+    rows = read_csv_feed(spark, str(tmp_path), ["Patient_ID", "Patient_NAME"]).collect()
+    assert {(r.Patient_ID, r.Patient_NAME) for r in rows} == {("P001", "Ann"), (" P002 ", "Bo, Jr.")}
+
+
 def test_inferred_headers_normalize(spark, tmp_path):
     folder = str(tmp_path / "landing")
     _land(folder, "Patient_records_20240101.csv", CSV_DAY1)
