@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from carelake.llm import line_dedup, queries
+from carelake.llm import line_dedup, line_segments, queries
 
 
 def distance(a, b):
@@ -119,3 +119,15 @@ def test_short_segments_lie_in_narrow_bands():
     # A line looks for near lines in its band and the one before only.
     assert all(b.end - b.least > b.edits for b in bands)
     assert all(b.end <= 1.5 * b.least for b in bands if b.size < line_dedup.CHANCE_SIZE)
+
+
+def test_a_line_needs_few_keys_to_find_near_ones():
+    draw = random.Random(3)
+    lines = ["".join(draw.choices("abcdefgh ", k=draw.randrange(200, 600))) for _ in range(200)]
+    shifted = ["xyz" + line[3:90] + line[93:] + "xyz" for line in lines]
+    found = line_dedup.bands(line_dedup.EDITS)
+    keys = [list(line_segments.segment_keys(some, found)) for some in (lines, shifted)]
+    # Their segments lie at 45 places.
+    assert all(sum(len(line) for line, _, _ in parts) < 35 * len(lines) for parts in keys)
+    own, others = [{(i, s) for line, segment, _ in parts for i, s in zip(line.tolist(), segment.tolist())} for parts in keys]
+    assert {i for i, _ in own & others} == set(range(len(lines)))
